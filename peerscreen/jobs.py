@@ -367,3 +367,45 @@ def run_audit(spark: SparkSession, folder: str) -> DataFrame:
 def run_history_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Past runs summarised by status."""
     return runs_summary.run_history_summary(read_table(spark, folder, "run_log"))
+
+
+# Streaming
+
+
+def _stream(spark: SparkSession, folder: str, lines: bool, payloads: bool, profile: bool = False):
+    from peerscreen.streaming.incremental import IncrementalScreening
+
+    work = new_work_folder(spark, "stream")
+    keeper = IncrementalScreening(spark, f"{work}/state", keep_metrics=lines and payloads, keep_profile=profile)
+    keeper.run(
+        (folder, "listing_lines.parquet") if lines else None,
+        (folder, "payload_cache.parquet") if payloads else None,
+        f"{work}/checkpoint",
+    )
+    return keeper
+
+
+def snapshot_stream_upsert(spark: SparkSession, folder: str) -> DataFrame:
+    """The current payload per ticker, kept up to date from a stream of cache rows."""
+    return _stream(spark, folder, lines=False, payloads=True).current_snapshot()
+
+
+def listing_file_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """Canonical listing rows kept up to date from a stream of listing lines."""
+    keeper = _stream(spark, folder, lines=True, payloads=False)
+    keeper.check_listing_files()
+    return keeper.listing.current()
+
+
+def metrics_stream_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics table kept current from streams of listing lines and payloads."""
+    keeper = _stream(spark, folder, lines=True, payloads=True)
+    keeper.check_listing_files()
+    return keeper.metrics.current()
+
+
+def industry_profile_stream(spark: SparkSession, folder: str) -> DataFrame:
+    """The industry profile kept current from streams of listing lines and payloads."""
+    keeper = _stream(spark, folder, lines=True, payloads=True, profile=True)
+    keeper.check_listing_files()
+    return keeper.profile.current().orderBy(F.asc_nulls_last("industry"))
