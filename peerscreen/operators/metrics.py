@@ -7,11 +7,11 @@ ticker share one parse.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from peerscreen.functions.cleaning import finite_double, first_present, sanitized_value
-from peerscreen.functions.payloads import METRIC_KEYS, METRICS, is_json_object, payload_fields
+from peerscreen.functions.cleaning import DECIMAL_NUMBER, first_present, sanitized_value, strip_white_space
+from peerscreen.functions.payloads import METRIC_KEYS, METRICS, top_level_map
 
 METRICS_COLUMNS = (
     "file_name",
@@ -24,33 +24,38 @@ METRICS_COLUMNS = (
 )
 
 
-def metric_values(fields: Column, sanitized: bool = False) -> dict[str, Column]:
-    """Metric expressions over a struct of raw payload values.
+def with_metrics(rows: DataFrame, text: str = "info_json", sanitized: bool = False) -> DataFrame:
+    """Add the five metrics parsed from the payload column ``text``; drop ``text``.
 
-    Each metric takes the first of its keys with a non-null value and only
-    then converts it, so present junk blocks the fallback.  With
-    ``sanitized`` non-finite values are removed first and so do not block.
-    A P/E at or below zero becomes null.
+    The payload is parsed once into a map of raw top-level values, which
+    gives both the object check and the metric keys.  Each cleaning step is
+    its own projection, so every intermediate value is computed once and
+    the generated code stays small.
     """
-    values = {}
+    others = [c for c in rows.columns if c != text]
+    parsed = rows.select(*others, top_level_map(F.col(text)).alias("_m"), F.col(text).alias("_t"))
+    usable = F.col("_m").isNotNull() & F.col("_t").rlike(r"\}[ \t\n\r]*$")
+    picked = []
     for metric, keys in METRIC_KEYS.items():
-        raws = [fields[k] for k in keys]
+        raws = [F.col("_m")[k] for k in keys]
         if sanitized:
             raws = [sanitized_value(r) for r in raws]
-        value = finite_double(first_present(*raws))
-        if metric == "pe":
-            value = F.when(value > 0, value)
-        values[metric] = value
-    return values
+        picked.append(F.when(usable, first_present(*raws)).alias(f"_raw_{metric}"))
+    step = parsed.select(*others, *picked)
+    step = step.select(*others, *[strip_white_space(F.col(f"_raw_{m}")).alias(f"_txt_{m}") for m in METRICS])
+    step = step.select(
+        *others,
+        *[F.when(F.col(f"_txt_{m}").rlike(DECIMAL_NUMBER), F.col(f"_txt_{m}").try_cast("double")).alias(f"_num_{m}") for m in METRICS],
+    )
+    step = step.select(
+        *others, *[F.when(F.abs(F.col(f"_num_{m}")) < F.lit(float("inf")), F.col(f"_num_{m}")).alias(m) for m in METRICS]
+    )
+    return step.withColumn("pe", F.when(F.col("pe") > 0, F.col("pe")))
 
 
 def ticker_metrics(snapshot: DataFrame, sanitized: bool = False) -> DataFrame:
     """Metrics per ticker from its current payload; an invalid payload counts as empty."""
-    fields = payload_fields(F.when(F.col("valid"), F.col("info_json")))
-    values = metric_values(F.col("p"), sanitized)
-    return snapshot.select("ticker", fields.alias("p")).select(
-        "ticker", *[values[m].alias(m) for m in METRICS]
-    )
+    return with_metrics(snapshot.select("ticker", "info_json"), sanitized=sanitized)
 
 
 def attach_payloads(listing: DataFrame, snapshot: DataFrame) -> DataFrame:
@@ -77,26 +82,25 @@ def build_metrics(listing: DataFrame, snapshot: DataFrame, sanitized: bool = Fal
 
 def build_metrics_from_payloads(listing: DataFrame, payloads: DataFrame, sanitized: bool = False) -> DataFrame:
     """Metrics from a table of one payload per ticker (ticker, info_json), e.g. fresh answers."""
-    snapshot = payloads.select("ticker", "info_json", is_json_object(F.col("info_json")).alias("valid"))
-    return build_metrics(listing, snapshot, sanitized)
+    return build_metrics(listing, payloads.select("ticker", "info_json"), sanitized)
 
 
 def sanitize_effect(listing: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Listing rows and metrics whose value changes when payloads are sanitized."""
-    fields = payload_fields(F.when(F.col("valid"), F.col("info_json")))
-    raw = metric_values(F.col("p"), sanitized=False)
-    clean = metric_values(F.col("p"), sanitized=True)
+    payloads = snapshot.select("ticker", "info_json")
+    raw = with_metrics(payloads)
+    clean = with_metrics(payloads, sanitized=True).select(
+        "ticker", *[F.col(m).alias(f"clean_{m}") for m in METRICS]
+    )
     pairs = F.array(
         *[
-            F.struct(
-                F.lit(m).alias("metric"), raw[m].alias("raw_value"), clean[m].alias("sanitized_value")
-            )
+            F.struct(F.lit(m).alias("metric"), F.col(m).alias("raw_value"), F.col(f"clean_{m}").alias("sanitized_value"))
             for m in METRICS
         ]
     )
     changed = F.filter(pairs, lambda p: ~p["raw_value"].eqNullSafe(p["sanitized_value"]))
     per_ticker = (
-        snapshot.select("ticker", fields.alias("p"))
+        raw.join(clean, "ticker")
         .select("ticker", changed.alias("changes"))
         .where(F.size("changes") > 0)
     )

@@ -38,10 +38,14 @@ def csv_tokens(line: Column) -> Column:
 
 def csv_value(token: Column) -> Column:
     """The value of one raw field: quotes removed and undoubled; empty gives null."""
-    text = F.regexp_replace(token, ",$", "")
-    quoted = text.startswith('"') & text.endswith('"') & (F.length(text) >= 2)
-    inner = F.regexp_replace(F.substring(text, F.lit(2), F.length(text) - 2), '""', '"')
-    return F.nullif(F.when(quoted, inner).otherwise(text), F.lit(""))
+    quoted = F.regexp_replace(F.regexp_extract(token, r'^"((?:[^"]|"")*)",?$', 1), '""', '"')
+    value = F.when(token.startswith('"'), quoted).otherwise(F.regexp_replace(token, ",$", ""))
+    return F.nullif(value, F.lit(""))
+
+
+def csv_fields(line: Column) -> Column:
+    """All field values of a CSV line as one array (empty fields are null)."""
+    return F.transform(csv_tokens(line), csv_value)
 
 
 def file_headers(lines: DataFrame) -> DataFrame:
@@ -54,7 +58,7 @@ def file_headers(lines: DataFrame) -> DataFrame:
         F.when(F.col("line").startswith(HEADER_PREFIX), F.struct("line_no", "line"))
     ).alias("h")
     per_file = lines.groupBy("file_name").agg(header)
-    names = F.transform(csv_tokens(F.col("h.line")), csv_value)
+    names = csv_fields(F.col("h.line"))
     return per_file.select(
         "file_name",
         F.col("h.line_no").alias("header_line_no"),
@@ -64,8 +68,8 @@ def file_headers(lines: DataFrame) -> DataFrame:
     )
 
 
-def _field(tokens: Column, pos: Column) -> Column:
-    return F.when(pos > 0, csv_value(F.try_element_at(tokens, pos.cast("int"))))
+def _field(fields: Column, pos: Column) -> Column:
+    return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
 def parsed_records(lines: DataFrame, require_header: bool = True) -> DataFrame:
@@ -84,7 +88,7 @@ def parsed_records(lines: DataFrame, require_header: bool = True) -> DataFrame:
             F.raise_error(F.concat(F.lit("listing file has no header line: "), F.col("file_name"))),
         ).otherwise(past_header)
     records = joined.where(past_header & (F.col("line") != "")).withColumn(
-        "fields", csv_tokens(F.col("line"))
+        "fields", csv_fields(F.col("line"))
     )
     return records.select(
         "file_name",
