@@ -50,6 +50,16 @@ def _metrics(spark: SparkSession, folder: str, sanitized: bool = False) -> DataF
     return metrics.build_metrics(_listing(spark, folder), snapshot.scan_snapshot(cache), sanitized)
 
 
+def _stored_metrics(spark: SparkSession, folder: str) -> DataFrame:
+    """The metrics table written once to the work folder, for jobs that read it more than once.
+
+    Industry statistics, broadcast size checks and rankings then scan five
+    stored columns instead of re-parsing every payload, and a lost executor
+    recomputes nothing upstream of the table.
+    """
+    return materialize(_metrics(spark, folder), "metrics")
+
+
 # Listing files
 
 
@@ -173,7 +183,7 @@ def sanitize_effect(spark: SparkSession, folder: str) -> DataFrame:
 
 def industry_profile(spark: SparkSession, folder: str) -> DataFrame:
     """Mean, exact median and count of every metric per industry; also written as a CSV report."""
-    profile = groups.industry_profile(_metrics(spark, folder))
+    profile = groups.industry_profile(_stored_metrics(spark, folder))
     path = new_work_folder(spark, "profile")
     sinks.write_csv_report(profile, path)
     return spark.read.schema(profile.schema).options(**sinks.CSV_READ_OPTIONS).csv(path).orderBy(
@@ -183,7 +193,7 @@ def industry_profile(spark: SparkSession, folder: str) -> DataFrame:
 
 def industry_profile_approx(spark: SparkSession, folder: str) -> DataFrame:
     """The industry profile with approximate medians."""
-    return groups.industry_profile_approx(_metrics(spark, folder))
+    return groups.industry_profile_approx(_stored_metrics(spark, folder))
 
 
 def industry_mean(spark: SparkSession, folder: str) -> DataFrame:
@@ -193,7 +203,7 @@ def industry_mean(spark: SparkSession, folder: str) -> DataFrame:
 
 def relative_to_industry(spark: SparkSession, folder: str) -> DataFrame:
     """P/E of each company over its industry's mean P/E."""
-    return groups.relative_to_industry(_metrics(spark, folder))
+    return groups.relative_to_industry(_stored_metrics(spark, folder))
 
 
 # Screens
@@ -210,7 +220,7 @@ def _mode_limit(spark: SparkSession, folder: str, name: str, mode: str) -> int:
 def _screen(name: str, mode: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
         limit = _mode_limit(spark, folder, name, mode)
-        return screens.screen_mode(_metrics(spark, folder), name, mode, limit)
+        return screens.screen_mode(_stored_metrics(spark, folder), name, mode, limit)
 
     job.__name__ = f"{name}_{mode}"
     job.__doc__ = f"Screen {name} in {mode} mode with its configured limit."
@@ -238,7 +248,7 @@ def screen_specs_check(spark: SparkSession, folder: str) -> DataFrame:
 
 def _stacked(spark: SparkSession, folder: str) -> tuple[DataFrame, list[screens.ScreenSpec]]:
     specs = screens.load_specs(_specs(spark, folder))
-    table = materialize(_metrics(spark, folder), "metrics")
+    table = _stored_metrics(spark, folder)
     return materialize(screens.ScreenRunner(table).run(specs), "selections"), specs
 
 
@@ -303,7 +313,7 @@ def multi_screen_tickers(spark: SparkSession, folder: str) -> DataFrame:
 def sink_reports_csv(spark: SparkSession, folder: str) -> DataFrame:
     """Write the profile, ticker, long and wide reports as CSV; one row per report."""
     specs = screens.load_specs(_specs(spark, folder))
-    table = materialize(_metrics(spark, folder), "metrics")
+    table = _stored_metrics(spark, folder)
     stacked = materialize(screens.ScreenRunner(table).run(specs), "selections")
     long = stacked.orderBy(*screens.stacking_order()).select(*screens.LONG_COLUMNS)
     root = new_work_folder(spark, "reports")
