@@ -108,6 +108,22 @@ class ScreenSpec:
         return value if value is not None and value > 0 else None
 
 
+# The spec check in SQL over the screen_specs table, for cross-checking in another engine.
+SCREEN_SPECS_CHECK_SQL = """
+WITH checked AS (
+    SELECT spec_pos,
+           name,
+           name IN ({known}) AS known,
+           count(*) OVER (PARTITION BY name) > 1 AS repeated,
+           coalesce(top_overall > 0, false) AS overall_enabled,
+           coalesce(top_per_industry > 0, false) AS per_industry_enabled
+    FROM screen_specs
+)
+SELECT *, CASE WHEN known AND NOT repeated THEN 'ok' ELSE 'error' END AS status
+FROM checked
+""".format(known=", ".join(f"'{n}'" for n in SCREENS))
+
+
 def label(strategy: str, mode: str) -> str:
     return f"{strategy}_{mode}"
 

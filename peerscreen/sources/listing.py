@@ -30,6 +30,84 @@ CSV_TOKEN = r'(?:"(?:[^"]|"")*"|[^,]*)(?:,|$)'
 
 LISTING_COLUMNS = ("file_name", "line_no", "ticker", "company_name", "listing_code", "industry")
 
+# White space as Unicode defines it, plus the four separator controls
+# U+001C-U+001F, written as a class that DuckDB's regular expressions read.
+_SQL_WHITE_SPACE = (
+    r"[\x{09}-\x{0D}\x{1C}-\x{20}\x{85}\x{A0}\x{1680}\x{2000}-\x{200A}"
+    r"\x{2028}\x{2029}\x{202F}\x{205F}\x{3000}]"
+)
+
+# Listing records in SQL over the listing_lines table: each file's first
+# header line, the known columns' positions in it, and every later non-empty
+# line split into CSV fields.  Shared by the SQL below.
+_LISTING_RECORDS_SQL = """
+WITH headers AS (
+    SELECT file_name, min(line_no) AS header_line_no, arg_min(line, line_no) AS header
+    FROM listing_lines
+    WHERE starts_with(line, 'Company name')
+    GROUP BY file_name
+),
+split AS (
+    SELECT l.file_name,
+           l.line_no,
+           list_transform(regexp_extract_all(l.line, '{token}', 0), lambda t: {value}) AS cells,
+           list_transform(regexp_extract_all(h.header, '{token}', 0), lambda t: {value}) AS names
+    FROM listing_lines l
+    JOIN headers h ON l.file_name = h.file_name AND l.line_no > h.header_line_no
+    WHERE l.line <> ''
+),
+records AS (
+    SELECT file_name,
+           line_no,
+           cells[list_position(names, 'Company name')] AS company_name,
+           cells[list_position(names, 'Listing code')] AS listing_code,
+           cells[list_position(names, 'Industry group')] AS industry,
+           list_position(names, 'Listing code') IS NOT NULL AS has_code,
+           list_position(names, 'Industry group') IS NOT NULL AS has_industry
+    FROM split
+)
+""".format(
+    token=CSV_TOKEN,
+    value=(
+        """nullif(CASE WHEN starts_with(t, '"') """
+        """THEN replace(regexp_extract(t, '^"((?:[^"]|"")*)",?$', 1), '""', '"') """
+        """ELSE regexp_replace(t, ',$', '') END, '')"""
+    ),
+)
+
+# Raw listing rows in SQL, for cross-checking in another engine.
+SCAN_LISTING_CSV_SQL = _LISTING_RECORDS_SQL + """
+SELECT file_name, line_no, company_name, listing_code, industry FROM records
+"""
+
+# Canonical listing rows in SQL, for cross-checking in another engine.
+CONFORM_LISTING_SQL = _LISTING_RECORDS_SQL + """,
+coded AS (
+    SELECT *, regexp_replace(listing_code, '^{ws}+|{ws}+$', '', 'g') AS code
+    FROM records
+)
+SELECT file_name,
+       line_no,
+       CASE WHEN contains(code, '.') THEN code ELSE code || '.AX' END AS ticker,
+       company_name,
+       listing_code,
+       CASE WHEN has_industry THEN industry ELSE 'Unknown' END AS industry
+FROM coded
+WHERE code IS NOT NULL AND code <> ''
+""".replace("{ws}", _SQL_WHITE_SPACE)
+
+# Tickers on two or more canonical rows in SQL, for cross-checking in another engine.
+REPEATED_LISTING_TICKERS_SQL = """
+WITH listing AS ({listing})
+SELECT ticker,
+       count(*) AS rows,
+       count(DISTINCT industry) AS industries,
+       count(DISTINCT file_name) AS files
+FROM listing
+GROUP BY ticker
+HAVING count(*) >= 2
+""".replace("{listing}", CONFORM_LISTING_SQL)
+
 
 def csv_tokens(line: Column) -> Column:
     """The raw CSV fields of a line, each with its trailing comma, in order."""

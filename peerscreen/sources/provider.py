@@ -107,6 +107,19 @@ class FunctionLookup:
         return wanted.mapInPandas(fetch, ANSWER_SCHEMA)
 
 
+# The same summary in SQL over the provider_responses table, for cross-checking in another engine.
+LOOKUP_ERROR_SUMMARY_SQL = """
+SELECT "error",
+       count(*) AS requests,
+       count(DISTINCT ticker) AS tickers,
+       max(requested_at) AS last_requested_at
+FROM provider_responses
+WHERE "error" IS NOT NULL
+GROUP BY "error"
+ORDER BY requests DESC, "error" ASC
+"""
+
+
 def lookup_error_summary(responses: DataFrame) -> DataFrame:
     """Provider failures by message: requests, distinct tickers and the latest request time."""
     return (

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerscreen.functions.cleaning import finite_double
+from peerscreen.sources.listing import CONFORM_LISTING_SQL
 from peerscreen.functions.payloads import (
     PAYLOAD_KEYS,
     is_json_object,
@@ -23,6 +24,23 @@ from peerscreen.functions.payloads import (
 
 CACHE_COLUMNS = ("ticker", "info_json", "fetched_at")
 
+# Listed tickers the cache has never stored, in SQL, for cross-checking in another engine.
+SNAPSHOT_MISSES_SQL = """
+WITH listing AS ({listing})
+SELECT DISTINCT ticker
+FROM listing l
+WHERE NOT EXISTS (SELECT 1 FROM payload_cache c WHERE c.ticker = l.ticker)
+""".replace("{listing}", CONFORM_LISTING_SQL)
+
+# Cached tickers that no listing row carries, in SQL, for cross-checking in another engine.
+UNLISTED_SNAPSHOT_TICKERS_SQL = """
+WITH listing AS ({listing})
+SELECT ticker, count(*) AS rows, max(fetched_at) AS last_fetched_at
+FROM payload_cache c
+WHERE NOT EXISTS (SELECT 1 FROM listing l WHERE l.ticker = c.ticker)
+GROUP BY ticker
+""".replace("{listing}", CONFORM_LISTING_SQL)
+
 
 def scan_snapshot(cache: DataFrame) -> DataFrame:
     """One row per ticker: the newest payload, with a validity flag.
