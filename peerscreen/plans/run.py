@@ -21,7 +21,6 @@ from dataclasses import dataclass, field
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
-from pyspark.errors import AnalysisException
 
 from peerscreen.operators.groups import industry_profile
 from peerscreen.operators.metrics import build_metrics, build_metrics_from_payloads
@@ -66,14 +65,13 @@ RUN_LOG_SCHEMA = T.StructType(
 )
 
 
-def _read_parquet_or_empty(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """Rows of a Parquet folder written by this module; empty when nothing was written yet."""
-    try:
-        return spark.read.schema(schema).parquet(path)
-    except AnalysisException as exc:
-        if "PATH_NOT_FOUND" not in str(exc):
-            raise
-        return spark.createDataFrame([], schema)
+def _open_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
+    """Append an empty, typed file to a store folder, creating it if needed.
+
+    Reads of the folder then always find it, with its schema, whether or not
+    anything has been appended yet; an existing folder keeps its rows.
+    """
+    spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(path)
 
 
 @dataclass
@@ -84,8 +82,11 @@ class PayloadStore:
     base: list[DataFrame]
     append_path: str
 
+    def __post_init__(self) -> None:
+        _open_folder(self.spark, f"{self.append_path}/fetch_id=opened", CACHE_SCHEMA)
+
     def appended(self) -> DataFrame:
-        return _read_parquet_or_empty(self.spark, self.append_path, CACHE_SCHEMA).select(*CACHE_COLUMNS)
+        return self.spark.read.schema(CACHE_SCHEMA).parquet(self.append_path).select(*CACHE_COLUMNS)
 
     def rows(self) -> DataFrame:
         parts = [b.select(*CACHE_COLUMNS) for b in self.base] + [self.appended()]
@@ -125,11 +126,12 @@ class RunLog:
     base: list[DataFrame]
     append_path: str
 
+    def __post_init__(self) -> None:
+        _open_folder(self.spark, self.append_path, RUN_LOG_SCHEMA)
+
     def rows(self) -> DataFrame:
         parts = [b.select(*RUN_LOG_SCHEMA.fieldNames()) for b in self.base]
-        parts.append(
-            _read_parquet_or_empty(self.spark, self.append_path, RUN_LOG_SCHEMA).select(*RUN_LOG_SCHEMA.fieldNames())
-        )
+        parts.append(self.spark.read.schema(RUN_LOG_SCHEMA).parquet(self.append_path))
         out = parts[0]
         for p in parts[1:]:
             out = out.unionByName(p)
