@@ -9,12 +9,11 @@ group, and only the one or two middle rows of each group are picked out.
 
 from __future__ import annotations
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscreen.functions.payloads import METRICS
-from peerscreen.session import bounded_broadcast
+from peerscreen.session import bounded_broadcast, materialize
 
 # Relative accuracy of approximate medians: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
@@ -55,8 +54,10 @@ def exact_medians(values: DataFrame, keys: tuple[str, ...] = ("metric", "industr
             F.spark_partition_id().alias("pid"),
             F.monotonically_increasing_id().alias("row_id"),
         )
-        .persist(StorageLevel.MEMORY_AND_DISK)
     )
+    # Written once, so every later read sees the same row ids even if an
+    # executor is lost and tasks run again.
+    numbered = materialize(numbered, "median-ranks")
     # One row per group and task: how many of the group's values the task holds.
     pieces = numbered.groupBy(*keys, "pid").agg(
         F.count(F.lit(1)).alias("cnt"), F.min("row_id").alias("first_id")
