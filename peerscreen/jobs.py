@@ -23,6 +23,8 @@ from peerscreen.sources import listing, provider, sinks, snapshot
 
 # Limit of the universe cap job: the first k listing records.
 CAP_UNIVERSE_K = 500
+# The capped listing in SQL over listing_lines, for cross-checking in another engine.
+CAP_UNIVERSE_SQL = listing.capped_listing_sql(CAP_UNIVERSE_K)
 
 
 def _lines(spark: SparkSession, folder: str) -> DataFrame:

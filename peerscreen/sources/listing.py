@@ -38,20 +38,25 @@ _SQL_WHITE_SPACE = (
 )
 
 # Listing records in SQL over the listing_lines table: each file's first
-# header line, the known columns' positions in it, and every later non-empty
-# line split into CSV fields.  Shared by the SQL below.
+# header line and its CSV field names, and every later non-empty line split
+# into CSV fields.  Shared by the SQL below.
 _LISTING_RECORDS_SQL = """
 WITH headers AS (
-    SELECT file_name, min(line_no) AS header_line_no, arg_min(line, line_no) AS header
-    FROM listing_lines
-    WHERE starts_with(line, 'Company name')
-    GROUP BY file_name
+    SELECT file_name,
+           header_line_no,
+           list_transform(regexp_extract_all(header, '{token}', 0), lambda t: {value}) AS names
+    FROM (
+        SELECT file_name, min(line_no) AS header_line_no, arg_min(line, line_no) AS header
+        FROM listing_lines
+        WHERE starts_with(line, 'Company name')
+        GROUP BY file_name
+    )
 ),
 split AS (
     SELECT l.file_name,
            l.line_no,
            list_transform(regexp_extract_all(l.line, '{token}', 0), lambda t: {value}) AS cells,
-           list_transform(regexp_extract_all(h.header, '{token}', 0), lambda t: {value}) AS names
+           h.names
     FROM listing_lines l
     JOIN headers h ON l.file_name = h.file_name AND l.line_no > h.header_line_no
     WHERE l.line <> ''
@@ -75,16 +80,11 @@ records AS (
     ),
 )
 
-# Raw listing rows in SQL, for cross-checking in another engine.
-SCAN_LISTING_CSV_SQL = _LISTING_RECORDS_SQL + """
-SELECT file_name, line_no, company_name, listing_code, industry FROM records
-"""
-
-# Canonical listing rows in SQL, for cross-checking in another engine.
-CONFORM_LISTING_SQL = _LISTING_RECORDS_SQL + """,
+# The conforming step over a CTE named by {source}, continuing the WITH above.
+_CONFORMED_SQL = """,
 coded AS (
     SELECT *, regexp_replace(listing_code, '^{ws}+|{ws}+$', '', 'g') AS code
-    FROM records
+    FROM {source}
 )
 SELECT file_name,
        line_no,
@@ -96,6 +96,48 @@ FROM coded
 WHERE code IS NOT NULL AND code <> ''
 """.replace("{ws}", _SQL_WHITE_SPACE)
 
+# Raw listing rows in SQL, for cross-checking in another engine.
+SCAN_LISTING_CSV_SQL = _LISTING_RECORDS_SQL + """
+SELECT file_name, line_no, company_name, listing_code, industry FROM records
+"""
+
+# Canonical listing rows in SQL, for cross-checking in another engine.
+CONFORM_LISTING_SQL = _LISTING_RECORDS_SQL + _CONFORMED_SQL.replace("{source}", "records")
+
+
+def capped_listing_sql(k: int) -> str:
+    """SQL of the canonical rows among the first ``k`` records in file order."""
+    first = f""",
+first_records AS (
+    SELECT * FROM records ORDER BY file_name, line_no LIMIT {int(k)}
+)"""
+    return _LISTING_RECORDS_SQL + first + _CONFORMED_SQL.replace("{source}", "first_records")
+
+
+# Per-file validation in SQL, for cross-checking in another engine.
+LISTING_FILE_CHECK_SQL = _LISTING_RECORDS_SQL + """,
+counts AS (
+    SELECT file_name,
+           count(*) AS records,
+           count(*) FILTER (WHERE regexp_replace(listing_code, '^{ws}+|{ws}+$', '', 'g') <> '') AS usable
+    FROM records
+    GROUP BY file_name
+),
+checked AS (
+    SELECT f.file_name,
+           h.header_line_no,
+           coalesce(list_contains(h.names, 'Listing code'), false) AS has_code,
+           coalesce(list_contains(h.names, 'Industry group'), false) AS has_industry,
+           coalesce(c.records, 0) AS records,
+           coalesce(c.usable, 0) AS usable
+    FROM (SELECT DISTINCT file_name FROM listing_lines) f
+    LEFT JOIN headers h ON f.file_name = h.file_name
+    LEFT JOIN counts c ON f.file_name = c.file_name
+)
+SELECT *, CASE WHEN has_code THEN 'ok' ELSE 'error' END AS status
+FROM checked
+""".replace("{ws}", _SQL_WHITE_SPACE)
+
 # Tickers on two or more canonical rows in SQL, for cross-checking in another engine.
 REPEATED_LISTING_TICKERS_SQL = """
 WITH listing AS ({listing})

@@ -11,8 +11,10 @@ import pytest
 from peerscreen import jobs
 from peerscreen.plans.runs_summary import RUN_HISTORY_SUMMARY_SQL
 from peerscreen.plans.screens import SCREEN_SPECS_CHECK_SQL
+from peerscreen.jobs import CAP_UNIVERSE_SQL
 from peerscreen.sources.listing import (
     CONFORM_LISTING_SQL,
+    LISTING_FILE_CHECK_SQL,
     REPEATED_LISTING_TICKERS_SQL,
     SCAN_LISTING_CSV_SQL,
 )
@@ -28,6 +30,8 @@ CASES = [
     (jobs.lookup_error_summary, LOOKUP_ERROR_SUMMARY_SQL),
     (jobs.scan_listing_csv, SCAN_LISTING_CSV_SQL),
     (jobs.conform_listing, CONFORM_LISTING_SQL),
+    (jobs.cap_universe, CAP_UNIVERSE_SQL),
+    (jobs.listing_file_check, LISTING_FILE_CHECK_SQL),
     (jobs.repeated_listing_tickers, REPEATED_LISTING_TICKERS_SQL),
     (jobs.snapshot_misses, SNAPSHOT_MISSES_SQL),
     (jobs.unlisted_snapshot_tickers, UNLISTED_SNAPSHOT_TICKERS_SQL),
