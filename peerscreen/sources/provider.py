@@ -7,6 +7,8 @@ failed)`` with one row per distinct ticker:
   responses with a join; the latest answer per ticker wins.
 * ``FunctionLookup`` calls a user function per ticker inside
   ``mapInPandas`` tasks; the number of partitions bounds the concurrency.
+  ``UrlLookup`` is such a function for a service that answers one ticker
+  per URL.
 
 A failed, empty or unusable answer becomes ``'{}'`` and never fails the job.
 Callers that have side effects to avoid (repeated network calls) write the
@@ -107,6 +109,30 @@ class FunctionLookup:
         return wanted.mapInPandas(fetch, ANSWER_SCHEMA)
 
 
+@dataclass(frozen=True)
+class UrlLookup:
+    """A lookup function that reads one ticker's payload from a URL.
+
+    ``url_template`` holds ``{ticker}``, filled with the percent-encoded
+    ticker.  Use it as ``FunctionLookup(UrlLookup(...), concurrency=p)``:
+    each of the ``p`` tasks issues one request at a time, so ``p`` bounds the
+    load on the service.  A request that fails or times out raises, which
+    the provider stores as an empty payload.
+    """
+
+    url_template: str
+    timeout_seconds: float = 30.0
+    headers: tuple[tuple[str, str], ...] = ()
+
+    def __call__(self, ticker: str) -> str:
+        from urllib.parse import quote
+        from urllib.request import Request, urlopen
+
+        url = self.url_template.format(ticker=quote(ticker, safe=""))
+        with urlopen(Request(url, headers=dict(self.headers)), timeout=self.timeout_seconds) as response:
+            return response.read().decode("utf-8")
+
+
 # The same summary in SQL over the provider_responses table, for cross-checking in another engine.
 LOOKUP_ERROR_SUMMARY_SQL = """
 SELECT "error",
