@@ -16,6 +16,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -36,6 +37,9 @@ from peerscreen.sources.listing import cap_universe, conform_listing, listing_fi
 from peerscreen.sources.sinks import write_csv_report, write_partitioned_reports
 from peerscreen.sources.snapshot import CACHE_COLUMNS, scan_snapshot, snapshot_misses
 
+# Report writes of one run that may have Spark jobs running at the same time.
+REPORT_THREADS = 4
+
 CACHE_SCHEMA = T.StructType(
     [
         T.StructField("ticker", T.StringType()),
@@ -235,24 +239,34 @@ def screening_run(
         record["tickers_loaded"] = metrics.count()
 
         outputs = record["output_files"]
-        write_csv_report(industry_profile(metrics), f"{run_dir}/profile")
-        outputs.append(f"{run_dir}/profile")
-
-        stacked = ScreenRunner(metrics).run(spec_list)
-        stacked.write.mode("errorifexists").parquet(f"{run_dir}/_selections")
-        stacked = spark.read.parquet(f"{run_dir}/_selections")
-        long = stacked.orderBy(*stacking_order()).select(*LONG_COLUMNS)
-
-        labels = screen_labels(spec_list)
-        per_screen = long.withColumn("screen", F.concat_ws("_", "strategy", "mode"))
-        write_partitioned_reports(per_screen, f"{run_dir}/screens", "screen", labels)
-        outputs.extend(f"{run_dir}/screens/screen={lb}" for lb in labels)
-        write_csv_report(distinct_tickers(long), f"{run_dir}/tickers")
-        outputs.append(f"{run_dir}/tickers")
-        record["selected_rows"] = write_csv_report(long, f"{run_dir}/selections_long")
-        outputs.append(f"{run_dir}/selections_long")
-        write_csv_report(selections_wide(stacked, labels), f"{run_dir}/selections_wide")
-        outputs.append(f"{run_dir}/selections_wide")
+        # The profile and the reports read stored tables and do not depend on
+        # each other, so their Spark jobs are submitted from parallel threads.
+        with ThreadPoolExecutor(max_workers=REPORT_THREADS) as pool:
+            profile = pool.submit(lambda: write_csv_report(industry_profile(metrics), f"{run_dir}/profile"))
+
+            stacked = ScreenRunner(metrics).run(spec_list)
+            stacked.write.mode("errorifexists").parquet(f"{run_dir}/_selections")
+            stacked = spark.read.parquet(f"{run_dir}/_selections")
+            long = stacked.orderBy(*stacking_order()).select(*LONG_COLUMNS)
+
+            labels = screen_labels(spec_list)
+            per_screen = long.withColumn("screen", F.concat_ws("_", "strategy", "mode"))
+            reports = [
+                pool.submit(write_partitioned_reports, per_screen, f"{run_dir}/screens", "screen", labels),
+                pool.submit(lambda: write_csv_report(distinct_tickers(long), f"{run_dir}/tickers")),
+                pool.submit(write_csv_report, long, f"{run_dir}/selections_long"),
+                pool.submit(lambda: write_csv_report(selections_wide(stacked, labels), f"{run_dir}/selections_wide")),
+            ]
+            profile.result()
+            outputs.append(f"{run_dir}/profile")
+            reports[0].result()
+            outputs.extend(f"{run_dir}/screens/screen={lb}" for lb in labels)
+            reports[1].result()
+            outputs.append(f"{run_dir}/tickers")
+            record["selected_rows"] = reports[2].result()
+            outputs.append(f"{run_dir}/selections_long")
+            reports[3].result()
+            outputs.append(f"{run_dir}/selections_wide")
         record["status"] = "success"
     except Exception as exc:  # recorded in the audit row, then raised again
         failure = exc
