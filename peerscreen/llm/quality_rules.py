@@ -25,20 +25,21 @@ from peerscreen.llm.text import text_bytes
 from peerscreen.session import materialize
 
 
-def _per(count: str, whole: str) -> Column:
+def _ratio(rule: str) -> Column:
+    count, whole, _ = RULES[rule]
     return F.col(count) / F.greatest(F.col(whole), F.lit(1))
 
 
 SHARES = (0.02, 0.05, 0.1, 0.15, 0.2, 0.3, 0.4, 0.5, 0.7)
 
-# Each rule's ratio and its grid of cutoffs.
-RULES: dict[str, tuple[Column, tuple[float, ...]]] = {
-    "symbols": (_per("n_symbols", "word_chars"), SHARES),
-    "repeated_words": (_per("n_repeat_words", "n_words"), SHARES),
-    "duplicate_lines": (_per("n_dup_lines", "n_lines"), SHARES),
-    "capitals": (_per("n_upper", "word_chars"), SHARES),
-    "exclamations": (_per("n_exclaims", "n_words"), SHARES),
-    "word_length": (_per("word_chars", "n_words"), (7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0)),
+# Each rule's ratio, as a count and what it is divided by, and its grid of cutoffs.
+RULES: dict[str, tuple[str, str, tuple[float, ...]]] = {
+    "symbols": ("n_symbols", "word_chars", SHARES),
+    "repeated_words": ("n_repeat_words", "n_words", SHARES),
+    "duplicate_lines": ("n_dup_lines", "n_lines", SHARES),
+    "capitals": ("n_upper", "word_chars", SHARES),
+    "exclamations": ("n_exclaims", "n_words", SHARES),
+    "word_length": ("word_chars", "n_words", (7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0)),
 }
 
 
@@ -52,7 +53,7 @@ def binomial_tail(rejected: int, total: int, share: float) -> float:
 
 def safe_cutoffs(labelled: DataFrame, max_rejected: float, risk: float) -> DataFrame:
     """(stratum, rule, cutoff): the strictest safe cutoff of each rule; ``labelled`` holds the good texts' counts."""
-    tests = [(rule, cutoff, F.sum((ratio > cutoff).cast("long"))) for rule, (ratio, grid) in RULES.items() for cutoff in grid]
+    tests = [(rule, cutoff, F.sum((_ratio(rule) > cutoff).cast("long"))) for rule, (*_, grid) in RULES.items() for cutoff in grid]
     counted = labelled.groupBy("stratum").agg(
         F.count("*").alias("total"),
         F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), n.alias("rejected")) for r, c, n in tests]).alias("tests"),
@@ -87,5 +88,5 @@ def judge_quality(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     )
     judged = counts.join(by_stratum, F.col("stratum").eqNullSafe(F.col("of")), "left")
-    broken = [F.when(ratio > F.col("cutoffs")[rule], F.lit(rule)) for rule, (ratio, _) in RULES.items()]
+    broken = [F.when(_ratio(rule) > F.col("cutoffs")[rule], F.lit(rule)) for rule in RULES]
     return judged.select("doc_id", "stratum", *COUNTS, F.array_compact(F.array(*broken)).alias("broken"))
