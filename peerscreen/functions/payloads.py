@@ -56,21 +56,29 @@ def top_level_map(text: Column) -> Column:
     return F.from_json(text, _TOP_LEVEL_MAP, JSON_OPTIONS)
 
 
+def _is_one_value(text: Column) -> Column:
+    """True when the text is one JSON value and nothing more."""
+    # Wrapped, anything after the value breaks the list, its only member or that member's only key.
+    wrapped = F.from_json(F.concat(F.lit('[{"v":'), text, F.lit("}]")), T.ArrayType(_TOP_LEVEL_MAP), JSON_OPTIONS)
+    return (F.size(wrapped) == 1) & (F.size(F.try_element_at(wrapped, F.lit(1))) == 1)
+
+
+def is_whole_object(text: Column, fields: Column) -> Column:
+    """True when ``fields``, the top-level map read from ``text``, is all that the text holds."""
+    return F.coalesce(fields.isNotNull() & text.rlike(r"\}[ \t\n\r]*$") & _is_one_value(text), F.lit(False))
+
+
 def is_json_object(text: Column) -> Column:
-    """True when the text is a readable JSON object (null text gives false)."""
-    return F.coalesce(
-        top_level_map(text).isNotNull() & text.rlike(r"\}[ \t\n\r]*$"), F.lit(False)
-    )
+    """True when the text is one readable JSON object and nothing more (null text gives false)."""
+    return is_whole_object(text, top_level_map(text))
 
 
 def payload_problem(text: Column) -> Column:
     """Why a payload is unusable: 'null', 'unparseable', 'not_object', or null if it is an object."""
-    # Any JSON value becomes the single member of a wrapper object.
-    wrapped = F.from_json(F.concat(F.lit('{"v":'), text, F.lit("}")), _TOP_LEVEL_MAP, JSON_OPTIONS)
     return (
         F.when(text.isNull(), F.lit("null"))
         .when(is_json_object(text), F.lit(None).cast("string"))
-        .when(wrapped.isNotNull() & (F.size(wrapped) == 1), F.lit("not_object"))
+        .when(_is_one_value(text), F.lit("not_object"))
         .otherwise(F.lit("unparseable"))
     )
 
@@ -92,16 +100,15 @@ def _clean(value):
 
 
 def sanitize_text(text: str | None) -> str:
-    """Clean one payload at every depth; '{}' for null or non-object text."""
+    """Clean one payload at every depth; '{}' for null, non-object or too deeply nested text."""
     if text is None:
         return "{}"
     try:
         obj = json.loads(text)
-    except ValueError:
-        return "{}"
-    if not isinstance(obj, dict):
+        # ASCII output, as half a surrogate pair can't be written as UTF-8.
+        return json.dumps(_clean(obj), allow_nan=False) if isinstance(obj, dict) else "{}"
+    except (ValueError, RecursionError):
         return "{}"
-    return json.dumps(_clean(obj), ensure_ascii=False, allow_nan=False)
 
 
 @F.pandas_udf(T.StringType())

@@ -144,9 +144,13 @@ def fetch_payloads(spark: SparkSession, folder: str) -> DataFrame:
     return provider.StoredAnswers(_responses(spark, folder)).answers(misses)
 
 
-def upsert_snapshot(spark: SparkSession, folder: str) -> DataFrame:
-    """Append fetched payloads for unstored listed tickers to a cache store; return the new rows."""
-    store = PayloadStore(spark, [_cache(spark, folder)], new_work_folder(spark, "payload_store"))
+def upsert_snapshot(spark: SparkSession, folder: str, kept: str | None = None) -> DataFrame:
+    """Append fetched payloads for unstored listed tickers to a cache store; return the new rows.
+
+    ``kept`` names a folder whose store goes on from run to run; a second run
+    on it looks nothing up.  Without it, the store starts anew.
+    """
+    store = PayloadStore(spark, [_cache(spark, folder)], f"{kept or new_work_folder(spark, 'kept')}/payload_store")
     now = dt.datetime.now(dt.timezone.utc)
     answers = provider.StoredAnswers(_responses(spark, folder))
     return store.refresh(_listing(spark, folder), answers, now)
@@ -211,21 +215,14 @@ def relative_to_industry(spark: SparkSession, folder: str) -> DataFrame:
 # Screens
 
 
-def _mode_limit(spark: SparkSession, folder: str, name: str, mode: str) -> int:
-    """The configured limit of a screen mode, or the default when the mode is not enabled."""
-    for spec in screens.load_specs(_specs(spark, folder)):
-        if spec.name == name and spec.limit(mode) is not None:
-            return spec.limit(mode)
-    return screens.DEFAULT_TOP_OVERALL if mode == screens.OVERALL else screens.DEFAULT_TOP_PER_INDUSTRY
-
-
 def _screen(name: str, mode: str):
     def job(spark: SparkSession, folder: str) -> DataFrame:
-        limit = _mode_limit(spark, folder, name, mode)
+        screen = screens.SCREENS[name]
+        limit = screen.top_overall if mode == screens.OVERALL else screen.top_per_industry
         return screens.screen_mode(_stored_metrics(spark, folder), name, mode, limit)
 
     job.__name__ = f"{name}_{mode}"
-    job.__doc__ = f"Screen {name} in {mode} mode with its configured limit."
+    job.__doc__ = f"Screen {name} in {mode} mode with the screen's own limit."
     return job
 
 
@@ -340,9 +337,10 @@ def sink_screens_partitioned(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(list(counts.items()), "screen string, rows bigint")
 
 
-def _run(spark: SparkSession, folder: str, settings: RunSettings):
-    work = new_work_folder(spark, "screening")
-    store = PayloadStore(spark, [_cache(spark, folder)], f"{work}/payload_store")
+def _run(spark: SparkSession, folder: str, settings: RunSettings, kept: str | None = None):
+    """One run; ``kept`` names a folder whose payload store and run log go on from run to run."""
+    work = kept or new_work_folder(spark, "screening")
+    store = PayloadStore(spark, [_cache(spark, folder)], f"{work}/payload_store") if settings.cache_enabled else None
     log = RunLog(spark, [read_table(spark, folder, "run_log")], f"{work}/run_log")
     return _screening_run(
         spark,
@@ -351,29 +349,29 @@ def _run(spark: SparkSession, folder: str, settings: RunSettings):
         provider.StoredAnswers(_responses(spark, folder)),
         f"{work}/runs",
         log,
-        store if settings.cache_enabled else None,
+        store,
         settings,
     )
 
 
-def screening_run(spark: SparkSession, folder: str) -> DataFrame:
+def screening_run(spark: SparkSession, folder: str, kept: str | None = None) -> DataFrame:
     """A full run with the cache on; returns the long selections."""
-    return _run(spark, folder, RunSettings(cache_enabled=True)).long
+    return _run(spark, folder, RunSettings(cache_enabled=True), kept).long
 
 
-def screening_run_uncached(spark: SparkSession, folder: str) -> DataFrame:
+def screening_run_uncached(spark: SparkSession, folder: str, kept: str | None = None) -> DataFrame:
     """A full run with the cache off; returns the long selections."""
-    return _run(spark, folder, RunSettings(cache_enabled=False)).long
+    return _run(spark, folder, RunSettings(cache_enabled=False), kept).long
 
 
-def screening_run_from_cache(spark: SparkSession, folder: str) -> DataFrame:
+def screening_run_from_cache(spark: SparkSession, folder: str, kept: str | None = None) -> DataFrame:
     """A full run reading sanitized payloads, as a rerun from the stored cache sees them."""
-    return _run(spark, folder, RunSettings(cache_enabled=True, sanitized=True)).long
+    return _run(spark, folder, RunSettings(cache_enabled=True, sanitized=True), kept).long
 
 
-def run_audit(spark: SparkSession, folder: str) -> DataFrame:
+def run_audit(spark: SparkSession, folder: str, kept: str | None = None) -> DataFrame:
     """A full run with the cache on; returns the audit row it appended."""
-    return _run(spark, folder, RunSettings(cache_enabled=True)).record
+    return _run(spark, folder, RunSettings(cache_enabled=True), kept).record
 
 
 def run_history_summary(spark: SparkSession, folder: str) -> DataFrame:

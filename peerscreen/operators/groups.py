@@ -1,10 +1,9 @@
 """Industry statistics: means, exact and approximate medians, peer-relative scores.
 
 Means and counts are plain partial aggregates.  Exact medians are computed
-without gathering a group's values into one task: values are range-
-partitioned and sorted on (metric, industry, value), so a large industry
-spreads over many tasks; per-task counts give each task's offset within its
-group, and only the one or two middle rows of each group are picked out.
+without gathering a group's values into one task: equal values are counted,
+the counts are range-partitioned on (metric, industry, value), and running
+totals over tasks, then within one task, lead to the middle of each group.
 """
 
 from __future__ import annotations
@@ -13,7 +12,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscreen.functions.payloads import METRICS
-from peerscreen.session import bounded_broadcast, materialize
+from peerscreen.session import materialize
 
 # Relative accuracy of approximate medians: rank error at most n / accuracy.
 APPROX_ACCURACY = 10_000
@@ -41,46 +40,33 @@ def _same_group(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> Col
 def exact_medians(values: DataFrame, keys: tuple[str, ...] = ("metric", "industry")) -> DataFrame:
     """Exact median of ``value`` per group: the mean of the two middle values for even counts.
 
-    ``values`` holds the group keys and a non-null ``value``.  Work is spread
-    by range partitioning, so no task holds more than its share of a group.
+    ``values`` holds the group keys and a non-null ``value``.  Equal values are
+    counted first, so a frequent value is one row, and the different ones are
+    spread by range, so no task holds more than its share of a group.
     """
-    order = [*keys, "value"]
-    numbered = (
-        values.repartitionByRange(*order)
-        .sortWithinPartitions(*order)
-        .select(
-            *keys,
-            "value",
-            F.spark_partition_id().alias("pid"),
-            F.monotonically_increasing_id().alias("row_id"),
-        )
-    )
-    # Written once, so every later read sees the same row ids even if an
-    # executor is lost and tasks run again.
-    numbered = materialize(numbered, "median-ranks")
+    counted = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    counted = counted.repartitionByRange(*keys, "value").withColumn("pid", F.spark_partition_id())
+    # Written once, so every later read sees the same tasks' shares.
+    counted = materialize(counted, "median-counts")
     # One row per group and task: how many of the group's values the task holds.
-    pieces = numbered.groupBy(*keys, "pid").agg(
-        F.count(F.lit(1)).alias("cnt"), F.min("row_id").alias("first_id")
-    )
+    pieces = counted.groupBy(*keys, "pid").agg(F.sum("copies").alias("held"))
     group = Window.partitionBy(*keys)
     before = group.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.select(
-        *keys,
-        "cnt",
-        "first_id",
-        F.coalesce(F.sum("cnt").over(before), F.lit(0)).alias("offset"),
-        F.sum("cnt").over(group).alias("n"),
+        *keys, "pid", "held", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset"), F.sum("held").over(group).alias("n")
     )
     # 1-based positions of the middle values: equal for an odd count.
-    middle = F.array_distinct(
-        F.array(F.floor((F.col("n") + 1) / 2), F.ceil((F.col("n") + 1) / 2))
+    middle = F.array_distinct(F.array(F.floor((F.col("n") + 1) / 2), F.ceil((F.col("n") + 1) / 2)))
+    targets = pieces.withColumn("position", F.explode(middle)).where(
+        (F.col("position") > F.col("offset")) & (F.col("position") <= F.col("offset") + F.col("held"))
     )
-    targets = (
-        pieces.select("*", F.explode(middle).alias("pos"))
-        .where((F.col("pos") > F.col("offset")) & (F.col("pos") <= F.col("offset") + F.col("cnt")))
-        .select((F.col("first_id") + F.col("pos") - F.col("offset") - 1).alias("row_id"))
-    )
-    picked = numbered.join(bounded_broadcast(targets), "row_id", "left_semi")
+    targets = targets.select(*[F.col(k).alias(f"of_{k}") for k in keys], F.col("pid").alias("of_pid"), "offset", "position")
+    same = F.col("pid") == F.col("of_pid")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"of_{k}"))
+    share = Window.partitionBy(*keys, "pid", "position").orderBy("value")
+    placed = counted.join(targets, same).withColumn("reached", F.col("offset") + F.sum("copies").over(share))
+    picked = placed.where((F.col("position") <= F.col("reached")) & (F.col("position") > F.col("reached") - F.col("copies")))
     return picked.groupBy(*keys).agg(F.avg("value").alias("median"))
 
 
@@ -144,9 +130,8 @@ def industry_mean(metrics: DataFrame, metric: str = "pe") -> DataFrame:
 def score_against_industry(metrics: DataFrame, metric: str = "pe") -> DataFrame:
     """Metrics rows with a value and an industry, plus the industry mean and the ratio to it.
 
-    The per-industry means are a small side table, broadcast once its size is
-    checked, so the large side is never shuffled by industry (where one
-    industry may hold a third of all rows).  Non-finite ratios are dropped.
+    The per-industry means are a small side table, which adaptive execution
+    broadcasts by its measured size; a shuffle join splits large industries.  Non-finite ratios are dropped.
     """
     avg_col = f"avg_{metric}"
     rel_col = f"{metric}_relative"
@@ -154,7 +139,7 @@ def score_against_industry(metrics: DataFrame, metric: str = "pe") -> DataFrame:
     means = rows.groupBy("industry").agg(F.avg(metric).alias(avg_col))
     ratio = F.try_divide(F.col(metric), F.col(avg_col))
     return (
-        rows.join(bounded_broadcast(means), "industry", "inner")
+        rows.join(means, "industry", "inner")
         .withColumn(rel_col, ratio)
         .where(F.abs(F.col(rel_col)) < F.lit(float("inf")))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from peerscreen.functions.cleaning import DECIMAL_NUMBER, first_present, sanitized_value, strip_white_space
-from peerscreen.functions.payloads import METRIC_KEYS, METRICS, top_level_map
+from peerscreen.functions.payloads import METRIC_KEYS, METRICS, is_whole_object, top_level_map
 
 METRICS_COLUMNS = (
     "file_name",
@@ -34,7 +34,7 @@ def with_metrics(rows: DataFrame, text: str = "info_json", sanitized: bool = Fal
     """
     others = [c for c in rows.columns if c != text]
     parsed = rows.select(*others, top_level_map(F.col(text)).alias("_m"), F.col(text).alias("_t"))
-    usable = F.col("_m").isNotNull() & F.col("_t").rlike(r"\}[ \t\n\r]*$")
+    usable = is_whole_object(F.col("_t"), F.col("_m"))
     picked = []
     for metric, keys in METRIC_KEYS.items():
         raws = [F.col("_m")[k] for k in keys]
@@ -76,7 +76,9 @@ def attach_payloads(listing: DataFrame, snapshot: DataFrame) -> DataFrame:
 
 def build_metrics(listing: DataFrame, snapshot: DataFrame, sanitized: bool = False) -> DataFrame:
     """One metrics row per canonical listing row, repeats kept."""
-    per_ticker = ticker_metrics(snapshot, sanitized)
+    # Payloads of tickers that are not listed are dropped before they are parsed.
+    listed = snapshot.join(listing.select("ticker").distinct(), "ticker", "left_semi")
+    per_ticker = ticker_metrics(listed, sanitized)
     return listing.join(per_ticker, "ticker", "left").select(*METRICS_COLUMNS)
 
 

@@ -33,6 +33,7 @@ from peerscreen.plans.screens import (
     screen_labels,
     stacking_order,
 )
+from peerscreen.session import materialize
 from peerscreen.sources.listing import cap_universe, conform_listing, listing_file_check
 from peerscreen.sources.sinks import write_csv_report, write_partitioned_reports
 from peerscreen.sources.snapshot import CACHE_COLUMNS, scan_snapshot, snapshot_misses
@@ -108,11 +109,9 @@ class PayloadStore:
         looks up only the tickers still missing.
         """
         fetch_id = f"{now:%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:8]}"
+        misses = materialize(snapshot_misses(listing, self.rows()), "misses")
         for chunk in range(chunks):
-            misses = snapshot_misses(listing, self.rows())
-            if chunks > 1:
-                misses = misses.where(F.pmod(F.xxhash64("ticker"), F.lit(chunks)) == chunk)
-            answers = provider.answers(misses)
+            answers = provider.answers(misses.where(F.pmod(F.xxhash64("ticker"), F.lit(chunks)) == chunk))
             new_rows = answers.select("ticker", "info_json", F.lit(now).cast("timestamp").alias("fetched_at"))
             new_rows.write.mode("append").parquet(f"{self.append_path}/fetch_id={fetch_id}")
         return (
@@ -215,16 +214,16 @@ def screening_run(
     try:
         spec_list = load_specs(specs)
         record["strategies"] = [s.name for s in spec_list]
-        bad_files = (
-            listing_file_check(lines).where(F.col("status") == "error").select("file_name").limit(20).collect()
-        )
-        if bad_files:
-            raise ValueError(f"listing files failed validation: {[r[0] for r in bad_files]}")
+        bad = listing_file_check(lines).where(F.col("status") == "error")
+        found = bad.agg(F.count("*").alias("n"), F.min("file_name").alias("first")).first()
+        if found["n"]:
+            raise ValueError(f"{found['n']} listing files failed validation, the first is {found['first']}")
         listing = (
             cap_universe(lines, settings.max_tickers) if settings.max_tickers is not None else conform_listing(lines)
         )
         listing.write.mode("errorifexists").parquet(f"{run_dir}/_listing")
         listing = spark.read.parquet(f"{run_dir}/_listing")
+        record["tickers_loaded"] = listing.count()
         if settings.cache_enabled:
             if store is None:
                 raise ValueError("the cache is enabled but no payload store was given")
@@ -236,7 +235,6 @@ def screening_run(
             metrics = build_metrics_from_payloads(listing, spark.read.parquet(answers_path), settings.sanitized)
         metrics.write.mode("errorifexists").parquet(f"{run_dir}/_metrics")
         metrics = spark.read.parquet(f"{run_dir}/_metrics")
-        record["tickers_loaded"] = metrics.count()
 
         outputs = record["output_files"]
         # The profile and the reports read stored tables and do not depend on

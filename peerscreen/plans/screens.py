@@ -17,19 +17,15 @@ from pyspark.sql import functions as F
 
 from peerscreen.operators.groups import industry_means, score_against_industry
 from peerscreen.operators.ranking import top_m_per_industry, top_n_overall
-from peerscreen.session import bounded_broadcast
 
 OVERALL = "overall"
 PER_INDUSTRY = "per_industry"
 MODES = (OVERALL, PER_INDUSTRY)
 
-# Default limits of a spec that does not give its own.
+# Rows that a screen picks unless it says otherwise.
 DEFAULT_TOP_OVERALL = 50
 DEFAULT_TOP_PER_INDUSTRY = 2
 
-# Most screen specs a configuration may hold; specs are plan parameters.
-MAX_SPECS = 10_000
-
 LONG_COLUMNS = (
     "ticker",
     "industry",
@@ -62,6 +58,8 @@ class Screen:
     avg_metric: str
     relative: bool = False
     base_metric: str | None = None
+    top_overall: int = DEFAULT_TOP_OVERALL
+    top_per_industry: int = DEFAULT_TOP_PER_INDUSTRY
 
 
 def _not_null(c: str) -> Callable[[], Column]:
@@ -88,7 +86,7 @@ SCREENS: dict[str, Screen] = {
         Screen("high_market_cap", "market_cap", False, _not_null("market_cap"), "market_cap"),
         Screen("high_eps", "eps", False, _not_null("eps"), "eps"),
         Screen("high_dividend_yield", "dividend_yield", False, _positive("dividend_yield"), "dividend_yield"),
-        Screen("low_price_to_book", "price_to_book", True, _positive("price_to_book"), "price_to_book"),
+        Screen("low_price_to_book", "price_to_book", True, _positive("price_to_book"), "price_to_book", top_overall=25),
     )
 }
 
@@ -150,9 +148,12 @@ def load_specs(specs: DataFrame) -> list[ScreenSpec]:
 
     Raises ``ValueError`` for unknown or repeated names, before any data is read.
     """
-    rows = specs.select("spec_pos", "name", "top_overall", "top_per_industry").limit(MAX_SPECS + 1).collect()
-    if len(rows) > MAX_SPECS:
-        raise ValueError(f"more than {MAX_SPECS} screen specs")
+    # Only registered names without repeats reach the driver, so their number is bounded.
+    failed = screen_specs_check(specs).where("status = 'error'")
+    wrong = failed.agg(F.count("*").alias("n"), F.min("name").alias("name")).first()
+    if wrong["n"]:
+        raise ValueError(f"invalid screen specs: {wrong['n']} unknown or repeated, among them {wrong['name']!r}")
+    rows = specs.select("spec_pos", "name", "top_overall", "top_per_industry").collect()
     loaded = sorted((ScreenSpec(r[0], r[1], r[2], r[3]) for r in rows), key=lambda s: s.spec_pos)
     validate_specs(loaded)
     return loaded
@@ -191,7 +192,7 @@ class ScreenRunner:
 
     def means(self) -> DataFrame:
         if self._means is None:
-            self._means = bounded_broadcast(industry_means(self.metrics))
+            self._means = industry_means(self.metrics)
         return self._means
 
     def candidates(self, screen: Screen) -> DataFrame:

@@ -1,16 +1,10 @@
-"""Session-level helpers: shared work folders, table loading and safe broadcasts."""
+"""Session-level helpers: shared work folders and table loading."""
 
 from __future__ import annotations
 
 import uuid
 
-from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-# Largest number of rows a side table may have to be broadcast.  Per-industry
-# and per-file tables stay far below this; past it the join shuffles instead.
-BROADCAST_MAX_ROWS = 200_000
 
 
 def work_root(spark: SparkSession) -> str:
@@ -58,15 +52,3 @@ def ship_module_by_value(module_name: str) -> None:
     from pyspark import cloudpickle
 
     cloudpickle.register_pickle_by_value(sys.modules[module_name])
-
-
-def bounded_broadcast(side: DataFrame, max_rows: int = BROADCAST_MAX_ROWS) -> DataFrame:
-    """Mark a side table for broadcast only after proving it is small.
-
-    The side is persisted and counted (up to ``max_rows + 1``).  Within the
-    bound it is returned with a broadcast hint; beyond it, as is, so the join
-    falls back to a shuffle join that adaptive execution can split on skew.
-    """
-    side = side.persist(StorageLevel.MEMORY_AND_DISK)
-    rows = side.limit(max_rows + 1).count()
-    return F.broadcast(side) if rows <= max_rows else side

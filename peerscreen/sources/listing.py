@@ -14,7 +14,6 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from peerscreen.functions.cleaning import is_blank, normalize_ticker, strip_white_space
-from peerscreen.session import bounded_broadcast
 
 HEADER_PREFIX = "Company name"
 NAME_COLUMN = "Company name"
@@ -26,7 +25,12 @@ MISSING_INDUSTRY = "Unknown"
 # One CSV field and its delimiter: a quoted field (a doubled quote stands for
 # one quote) or unquoted text, followed by a comma or the end of the line.
 # Every match but the last consumes its comma, so fields keep their positions.
-CSV_TOKEN = r'(?:"(?:[^"]|"")*"|[^,]*)(?:,|$)'
+# Quantifiers are possessive, so fields of any length are read without recursion.
+CSV_TOKEN = r'(?:"[^"]*+(?:""[^"]*+)*+"|[^,]*+)(?:,|$)'
+_QUOTED_FIELD = r'^"([^"]*+(?:""[^"]*+)*+)",?$'
+
+# The same field pattern for DuckDB, whose regular expressions never backtrack.
+_SQL_CSV_TOKEN = r'(?:"(?:[^"]|"")*"|[^,]*)(?:,|$)'
 
 LISTING_COLUMNS = ("file_name", "line_no", "ticker", "company_name", "listing_code", "industry")
 
@@ -72,7 +76,7 @@ records AS (
     FROM split
 )
 """.format(
-    token=CSV_TOKEN,
+    token=_SQL_CSV_TOKEN,
     value=(
         """nullif(CASE WHEN starts_with(t, '"') """
         """THEN replace(regexp_extract(t, '^"((?:[^"]|"")*)",?$', 1), '""', '"') """
@@ -157,9 +161,12 @@ def csv_tokens(line: Column) -> Column:
 
 
 def csv_value(token: Column) -> Column:
-    """The value of one raw field: quotes removed and undoubled; empty gives null."""
-    quoted = F.regexp_replace(F.regexp_extract(token, r'^"((?:[^"]|"")*)",?$', 1), '""', '"')
-    value = F.when(token.startswith('"'), quoted).otherwise(F.regexp_replace(token, ",$", ""))
+    """The value of one raw field: quotes removed and undoubled; empty gives null.
+
+    Text with stray or unclosed quotes is kept as it is.
+    """
+    quoted = F.regexp_replace(F.regexp_extract(token, _QUOTED_FIELD, 1), '""', '"')
+    value = F.when(token.rlike(_QUOTED_FIELD), quoted).otherwise(F.regexp_replace(token, ",$", ""))
     return F.nullif(value, F.lit(""))
 
 
@@ -199,17 +206,13 @@ def parsed_records(lines: DataFrame, require_header: bool = True) -> DataFrame:
     without it, such files simply give no records.  Output carries
     ``has_code`` and ``has_industry`` for the conforming step.
     """
-    headers = bounded_broadcast(file_headers(lines))
-    joined = lines.join(headers, "file_name", "left")
-    past_header = F.col("line_no") > F.col("header_line_no")
+    joined = lines.join(file_headers(lines), "file_name", "left")
+    is_record = (F.col("line_no") > F.col("header_line_no")) & (F.col("line") != "")
     if require_header:
-        past_header = F.when(
-            F.col("header_line_no").isNull(),
-            F.raise_error(F.concat(F.lit("listing file has no header line: "), F.col("file_name"))),
-        ).otherwise(past_header)
-    records = joined.where(past_header & (F.col("line") != "")).withColumn(
-        "fields", csv_fields(F.col("line"))
-    )
+        # One condition, so that files without any text are checked as well.
+        missing = F.raise_error(F.concat(F.lit("listing file has no header line: "), F.col("file_name")))
+        is_record = F.when(F.col("header_line_no").isNull(), missing).otherwise(is_record)
+    records = joined.where(is_record).withColumn("fields", csv_fields(F.col("line")))
     return records.select(
         "file_name",
         "line_no",
@@ -228,10 +231,10 @@ def scan_listing_csv(lines: DataFrame) -> DataFrame:
     )
 
 
-def conform(records: DataFrame) -> DataFrame:
+def conform(records: DataFrame, require_code: bool = True) -> DataFrame:
     """Canonical listing rows from parsed records.
 
-    A file without a code column fails the job.  Rows without a usable code
+    A file without a code column fails the job, or gives no rows without ``require_code``.  Rows without a usable code
     are dropped; a file without an industry column gets ``Unknown``; the
     ticker is derived from the code.
     """
@@ -239,7 +242,7 @@ def conform(records: DataFrame) -> DataFrame:
         ~F.col("has_code"),
         F.raise_error(F.concat(F.lit("listing file has no 'Listing code' column: "), F.col("file_name"))),
     ).otherwise(F.col("listing_code"))
-    checked = records.withColumn("listing_code", code)
+    checked = records.withColumn("listing_code", code) if require_code else records
     return checked.where(~is_blank(F.col("listing_code"))).select(
         "file_name",
         "line_no",
