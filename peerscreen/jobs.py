@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscreen.operators import groups, metrics, reports
-from peerscreen.plans import runs_summary, screens
+from peerscreen.operators import groups, history, metrics, reports
+from peerscreen.plans import backfill, runs_summary, screens
 from peerscreen.plans.run import PayloadStore, RunLog, RunSettings
 from peerscreen.plans.run import screening_run as _screening_run
 from peerscreen.session import materialize, new_work_folder, read_table
@@ -120,6 +120,11 @@ def failed_lookups(spark: SparkSession, folder: str) -> DataFrame:
     return snapshot.failed_lookups(_cache(spark, folder), _listing(spark, folder))
 
 
+def payload_age(spark: SparkSession, folder: str) -> DataFrame:
+    """How old each listed ticker's stored payload is, to plan which to fetch again."""
+    return snapshot.payload_age(_listing(spark, folder), _cache(spark, folder))
+
+
 def unlisted_snapshot_tickers(spark: SparkSession, folder: str) -> DataFrame:
     """Cached tickers no listing row carries."""
     return snapshot.unlisted_snapshot_tickers(_cache(spark, folder), _listing(spark, folder))
@@ -184,6 +189,11 @@ def sanitize_effect(spark: SparkSession, folder: str) -> DataFrame:
     return metrics.sanitize_effect(_listing(spark, folder), snapshot.scan_snapshot(_cache(spark, folder)))
 
 
+def metrics_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each ticker's metrics over time, one row per period without change."""
+    return history.metrics_history(_cache(spark, folder))
+
+
 # Industry statistics
 
 
@@ -212,6 +222,16 @@ def relative_to_industry(spark: SparkSession, folder: str) -> DataFrame:
     return groups.relative_to_industry(_stored_metrics(spark, folder))
 
 
+def industry_metric_outliers(spark: SparkSession, folder: str) -> DataFrame:
+    """Metric values far above the usual range of their industry."""
+    return groups.industry_metric_outliers(_stored_metrics(spark, folder))
+
+
+def industry_standing(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's place among its industry peers on all metrics."""
+    return groups.industry_standing(_metrics(spark, folder))
+
+
 # Screens
 
 
@@ -259,6 +279,22 @@ def run_screens(spark: SparkSession, folder: str) -> DataFrame:
     return long
 
 
+def _backfilled(spark: SparkSession, folder: str) -> DataFrame:
+    specs = screens.load_specs(_specs(spark, folder))
+    known = materialize(history.metrics_by_month(_listing(spark, folder), _cache(spark, folder)), "monthly-metrics")
+    return materialize(backfill.screen_months(known, specs), "monthly-selections")
+
+
+def screening_backfill(spark: SparkSession, folder: str) -> DataFrame:
+    """Every configured screen as of the end of each month with a fetch."""
+    return _backfilled(spark, folder).orderBy("month", *screens.stacking_order()).select("month", *screens.LONG_COLUMNS)
+
+
+def selection_changes(spark: SparkSession, folder: str) -> DataFrame:
+    """Companies that entered or left a screen from one month to the next."""
+    return backfill.selection_changes(_backfilled(spark, folder), history.fetch_months(_cache(spark, folder)))
+
+
 def screen_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     """Rows passing each configured screen's filter, per industry."""
     specs = screens.load_specs(_specs(spark, folder))

@@ -37,39 +37,63 @@ def _same_group(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> Col
     return cond
 
 
-def exact_medians(values: DataFrame, keys: tuple[str, ...] = ("metric", "industry")) -> DataFrame:
-    """Exact median of ``value`` per group: the mean of the two middle values for even counts.
+def _counted_by_range(values: DataFrame, keys: tuple[str, ...]) -> tuple[DataFrame, DataFrame]:
+    """Distinct values with their copies, spread over tasks by range, and what each task holds of a group.
 
-    ``values`` holds the group keys and a non-null ``value``.  Equal values are
-    counted first, so a frequent value is one row, and the different ones are
-    spread by range, so no task holds more than its share of a group.
+    The second table has one row per group and task: ``held`` values there,
+    ``offset`` smaller ones in earlier tasks, and ``n`` in the whole group.
     """
     counted = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
     counted = counted.repartitionByRange(*keys, "value").withColumn("pid", F.spark_partition_id())
     # Written once, so every later read sees the same tasks' shares.
-    counted = materialize(counted, "median-counts")
-    # One row per group and task: how many of the group's values the task holds.
+    counted = materialize(counted, "value-counts")
     pieces = counted.groupBy(*keys, "pid").agg(F.sum("copies").alias("held"))
     group = Window.partitionBy(*keys)
     before = group.orderBy("pid").rowsBetween(Window.unboundedPreceding, -1)
     pieces = pieces.select(
         *keys, "pid", "held", F.coalesce(F.sum("held").over(before), F.lit(0)).alias("offset"), F.sum("held").over(group).alias("n")
     )
+    return counted, pieces
+
+
+def _join_pieces(counted: DataFrame, pieces: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Join on the group, null included, and the task."""
+    others = [c for c in pieces.columns if c not in (*keys, "pid")]
+    renamed = pieces.select(*[F.col(k).alias(f"of_{k}") for k in (*keys, "pid")], *others)
+    same = F.col("pid") == F.col("of_pid")
+    for k in keys:
+        same &= F.col(k).eqNullSafe(F.col(f"of_{k}"))
+    return counted.join(renamed, same).drop(*[f"of_{k}" for k in (*keys, "pid")])
+
+
+def exact_medians(values: DataFrame, keys: tuple[str, ...] = ("metric", "industry")) -> DataFrame:
+    """Exact median of ``value`` per group: the mean of the two middle values for even counts.
+
+    ``values`` holds the group keys and a non-null ``value``.  Equal values are
+    counted first, so a frequent value is one row, and the different ones are
+    spread by range, so no task holds more than its share of a group.
+    """
+    counted, pieces = _counted_by_range(values, keys)
     # 1-based positions of the middle values: equal for an odd count.
     middle = F.array_distinct(F.array(F.floor((F.col("n") + 1) / 2), F.ceil((F.col("n") + 1) / 2)))
     targets = pieces.withColumn("position", F.explode(middle)).where(
         (F.col("position") > F.col("offset")) & (F.col("position") <= F.col("offset") + F.col("held"))
     )
-    targets = targets.select(*[F.col(k).alias(f"of_{k}") for k in keys], F.col("pid").alias("of_pid"), "offset", "position")
-    same = F.col("pid") == F.col("of_pid")
-    for k in keys:
-        same &= F.col(k).eqNullSafe(F.col(f"of_{k}"))
+    targets = targets.select(*keys, "pid", "offset", "position")
     share = Window.partitionBy(*keys, "pid", "position").orderBy("value")
-    placed = counted.join(targets, same).withColumn("reached", F.col("offset") + F.sum("copies").over(share))
+    placed = _join_pieces(counted, targets, keys).withColumn("reached", F.col("offset") + F.sum("copies").over(share))
     picked = placed.where((F.col("position") <= F.col("reached")) & (F.col("position") > F.col("reached") - F.col("copies")))
     return picked.groupBy(*keys).agg(F.avg("value").alias("median"))
 
 
+def values_below(values: DataFrame, keys: tuple[str, ...] = ("metric", "industry")) -> DataFrame:
+    """(keys, value, below, n): for each distinct value, how many of its group's ``n`` values are smaller."""
+    counted, pieces = _counted_by_range(values, keys)
+    so_far = Window.partitionBy(*keys, "pid").orderBy("value")
+    below = F.col("offset") + F.sum("copies").over(so_far) - F.col("copies")
+    return _join_pieces(counted, pieces, keys).select(*keys, "value", below.alias("below"), "n")
+
+
 def _profile_frame(metrics: DataFrame, medians: DataFrame, names: tuple[str, ...]) -> DataFrame:
     stats = metrics.groupBy("industry").agg(
         *[
@@ -108,11 +132,11 @@ def industry_profile_approx(
     return _profile_frame(metrics, medians, names)
 
 
-def industry_means(metrics: DataFrame, names: tuple[str, ...] = METRICS) -> DataFrame:
+def industry_means(metrics: DataFrame, names: tuple[str, ...] = METRICS, within: tuple[str, ...] = ()) -> DataFrame:
     """Mean of each metric per non-null industry, over all rows with a value."""
     return (
         metrics.where(F.col("industry").isNotNull())
-        .groupBy("industry")
+        .groupBy(*within, "industry")
         .agg(*[F.avg(m).alias(f"avg_{m}") for m in names])
     )
 
@@ -127,7 +151,7 @@ def industry_mean(metrics: DataFrame, metric: str = "pe") -> DataFrame:
     )
 
 
-def score_against_industry(metrics: DataFrame, metric: str = "pe") -> DataFrame:
+def score_against_industry(metrics: DataFrame, metric: str = "pe", within: tuple[str, ...] = ()) -> DataFrame:
     """Metrics rows with a value and an industry, plus the industry mean and the ratio to it.
 
     The per-industry means are a small side table, which adaptive execution
@@ -136,10 +160,10 @@ def score_against_industry(metrics: DataFrame, metric: str = "pe") -> DataFrame:
     avg_col = f"avg_{metric}"
     rel_col = f"{metric}_relative"
     rows = metrics.where(F.col(metric).isNotNull() & F.col("industry").isNotNull())
-    means = rows.groupBy("industry").agg(F.avg(metric).alias(avg_col))
+    means = rows.groupBy(*within, "industry").agg(F.avg(metric).alias(avg_col))
     ratio = F.try_divide(F.col(metric), F.col(avg_col))
     return (
-        rows.join(means, "industry", "inner")
+        rows.join(means, [*within, "industry"], "inner")
         .withColumn(rel_col, ratio)
         .where(F.abs(F.col(rel_col)) < F.lit(float("inf")))
     )
@@ -150,3 +174,46 @@ def relative_to_industry(metrics: DataFrame, metric: str = "pe") -> DataFrame:
     return score_against_industry(metrics, metric).select(
         "file_name", "line_no", "ticker", "industry", metric, f"avg_{metric}", f"{metric}_relative"
     )
+
+
+def industry_metric_outliers(metrics: DataFrame, k: float = 20.0, names: tuple[str, ...] = METRICS) -> DataFrame:
+    """Values more than ``k`` median absolute deviations above their industry's median.
+
+    Rows without an industry form one group.  Where most values are equal the
+    deviation is 0, and every value above the median is flagged.
+    """
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in names])
+    rows = metrics.select("file_name", "line_no", "ticker", "industry", F.explode(pairs).alias("p"))
+    rows = rows.select("file_name", "line_no", "ticker", "industry", "p.*").where(F.col("value").isNotNull())
+
+    def of_group(medians: DataFrame) -> DataFrame:
+        return medians.select(F.col("metric").alias("of_metric"), F.col("industry").alias("of_industry"), "median")
+
+    same = (F.col("metric") == F.col("of_metric")) & F.col("industry").eqNullSafe(F.col("of_industry"))
+    medians = materialize(exact_medians(rows.select("metric", "industry", "value")), "medians")
+    placed = rows.join(of_group(medians), same).drop("of_metric", "of_industry")
+    deviations = placed.select("metric", "industry", F.abs(F.col("value") - F.col("median")).alias("value"))
+    spread = of_group(exact_medians(deviations)).withColumnRenamed("median", "mad")
+    bounded = placed.join(spread, same).withColumn("bound", F.col("median") + F.lit(float(k)) * F.col("mad"))
+    return bounded.where(F.col("value") > F.col("bound")).select(
+        "file_name", "line_no", "ticker", "industry", "metric", "value", "median", "mad", "bound"
+    )
+
+
+def industry_standing(metrics: DataFrame, names: tuple[str, ...] = METRICS) -> DataFrame:
+    """For every company with an industry, the share of its peers that are lower, per metric.
+
+    Null where the company has no value or is the only one with a value.
+    """
+    rows = metrics.where(F.col("industry").isNotNull()).withColumn("row_id", F.monotonically_increasing_id())
+    # Stored, so a repeated listing row keeps its number in every later read.
+    rows = materialize(rows.select("row_id", "file_name", "line_no", "ticker", "industry", *names), "peers")
+    pairs = F.array(*[F.struct(F.lit(m).alias("metric"), F.col(m).alias("value")) for m in names])
+    each = rows.select("row_id", "industry", F.explode(pairs).alias("p")).select("row_id", "industry", "p.*")
+    each = each.where(F.col("value").isNotNull())
+    ranked = each.join(values_below(each.select("metric", "industry", "value")), ["metric", "industry", "value"])
+    share = F.try_divide(F.col("below"), F.col("n") - 1)
+    standings = ranked.groupBy("row_id").agg(*[F.max(F.when(F.col("metric") == m, share)).alias(f"{m}_standing") for m in names])
+    return rows.join(standings, "row_id", "left").select(
+        "file_name", "line_no", "ticker", "industry", *[f"{m}_standing" for m in names]
+    )

@@ -89,23 +89,18 @@ def build_metrics_from_payloads(listing: DataFrame, payloads: DataFrame, sanitiz
 
 def sanitize_effect(listing: DataFrame, snapshot: DataFrame) -> DataFrame:
     """Listing rows and metrics whose value changes when payloads are sanitized."""
-    payloads = snapshot.select("ticker", "info_json")
-    raw = with_metrics(payloads)
-    clean = with_metrics(payloads, sanitized=True).select(
-        "ticker", *[F.col(m).alias(f"clean_{m}") for m in METRICS]
-    )
+    # Both readings come from one pass over the payloads.
+    payloads = snapshot.select("ticker", "info_json", F.col("info_json").alias("again"))
+    raw = with_metrics(payloads).withColumnsRenamed({m: f"raw_{m}" for m in METRICS})
+    both = with_metrics(raw, text="again", sanitized=True)
     pairs = F.array(
         *[
-            F.struct(F.lit(m).alias("metric"), F.col(m).alias("raw_value"), F.col(f"clean_{m}").alias("sanitized_value"))
+            F.struct(F.lit(m).alias("metric"), F.col(f"raw_{m}").alias("raw_value"), F.col(m).alias("sanitized_value"))
             for m in METRICS
         ]
     )
     changed = F.filter(pairs, lambda p: ~p["raw_value"].eqNullSafe(p["sanitized_value"]))
-    per_ticker = (
-        raw.join(clean, "ticker")
-        .select("ticker", changed.alias("changes"))
-        .where(F.size("changes") > 0)
-    )
+    per_ticker = both.select("ticker", changed.alias("changes")).where(F.size("changes") > 0)
     return (
         listing.join(per_ticker, "ticker", "inner")
         .select("file_name", "line_no", "ticker", F.explode("changes").alias("c"))

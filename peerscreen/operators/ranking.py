@@ -21,18 +21,21 @@ def ranking_order(metric: str, ascending: bool) -> list[Column]:
     return [first, *[F.col(c).asc() for c in TIE_BREAK]]
 
 
-def top_n_overall(rows: DataFrame, metric: str, n: int, ascending: bool) -> DataFrame:
-    """The best ``n`` rows over the whole table, numbered from 1 in ``rank``."""
+def top_n_overall(rows: DataFrame, metric: str, n: int, ascending: bool, within: tuple[str, ...] = ()) -> DataFrame:
+    """The best ``n`` rows over the whole table, or for each value of ``within``, numbered from 1 in ``rank``."""
     order = ranking_order(metric, ascending)
+    if within:
+        return _best_of_each(rows, within, order, n)
     best = rows.orderBy(*order).limit(n)
     return best.withColumn("rank", F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
-def top_m_per_industry(rows: DataFrame, metric: str, m: int, ascending: bool) -> DataFrame:
+def top_m_per_industry(rows: DataFrame, metric: str, m: int, ascending: bool, within: tuple[str, ...] = ()) -> DataFrame:
     """The best ``m`` rows of each non-null industry, ``rank`` restarting at 1 per industry."""
-    window = Window.partitionBy("industry").orderBy(*ranking_order(metric, ascending))
-    return (
-        rows.where(F.col("industry").isNotNull())
-        .withColumn("rank", F.row_number().over(window).cast("long"))
-        .where(F.col("rank") <= F.lit(int(m)))
-    )
+    order = ranking_order(metric, ascending)
+    return _best_of_each(rows.where(F.col("industry").isNotNull()), (*within, "industry"), order, m)
+
+
+def _best_of_each(rows: DataFrame, keys: tuple[str, ...], order: list[Column], n: int) -> DataFrame:
+    window = Window.partitionBy(*keys).orderBy(*order)
+    return rows.withColumn("rank", F.row_number().over(window).cast("long")).where(F.col("rank") <= F.lit(int(n)))

@@ -183,16 +183,19 @@ class ScreenRunner:
 
     Industry means are aggregated once for all metrics; the peer-relative
     scoring is computed once per base metric and reused by both modes.
+    With ``within``, every value of those columns, such as a month, is a
+    market of its own, and the picks carry the columns.
     """
 
-    def __init__(self, metrics: DataFrame):
+    def __init__(self, metrics: DataFrame, within: tuple[str, ...] = ()):
         self.metrics = metrics
+        self.within = within
         self._means: DataFrame | None = None
         self._scored: dict[str, DataFrame] = {}
 
     def means(self) -> DataFrame:
         if self._means is None:
-            self._means = industry_means(self.metrics)
+            self._means = industry_means(self.metrics, within=self.within)
         return self._means
 
     def candidates(self, screen: Screen) -> DataFrame:
@@ -200,7 +203,7 @@ class ScreenRunner:
         if screen.relative:
             base = screen.base_metric
             if base not in self._scored:
-                self._scored[base] = score_against_industry(self.metrics, base)
+                self._scored[base] = score_against_industry(self.metrics, base, self.within)
             rows = self._scored[base]
         else:
             rows = self.metrics
@@ -210,14 +213,15 @@ class ScreenRunner:
         """One mode's picks in long format."""
         rows = self.candidates(screen)
         if mode == OVERALL:
-            picked = top_n_overall(rows, screen.metric, limit, screen.ascending)
+            picked = top_n_overall(rows, screen.metric, limit, screen.ascending, self.within)
             avg = F.lit(None).cast("double")
         else:
-            picked = top_m_per_industry(rows, screen.metric, limit, screen.ascending)
-            means = self.means().select("industry", F.col(f"avg_{screen.avg_metric}").alias("industry_avg"))
-            picked = picked.join(means, "industry", "left")
+            picked = top_m_per_industry(rows, screen.metric, limit, screen.ascending, self.within)
+            means = self.means().select(*self.within, "industry", F.col(f"avg_{screen.avg_metric}").alias("industry_avg"))
+            picked = picked.join(means, [*self.within, "industry"], "left")
             avg = F.col("industry_avg")
         return picked.select(
+            *self.within,
             "ticker",
             "industry",
             F.lit(screen.name).alias("strategy"),
@@ -246,7 +250,8 @@ class ScreenRunner:
                     ("string",) * 4 + ("bigint", "string", "double", "double", "string", "string", "int", "int"),
                 )
             )
-            return self.metrics.sparkSession.createDataFrame([], schema)
+            own = "".join(f"{c} {t}, " for c, t in self.metrics.select(*self.within).dtypes)
+            return self.metrics.sparkSession.createDataFrame([], own + schema)
         stacked = parts[0]
         for p in parts[1:]:
             stacked = stacked.unionByName(p)

@@ -83,6 +83,16 @@ def snapshot_hits(listing: DataFrame, cache: DataFrame) -> DataFrame:
     return listed.join(scan_snapshot(cache), "ticker", "inner").select("ticker", "fetched_at", "valid")
 
 
+def payload_age(listing: DataFrame, cache: DataFrame) -> DataFrame:
+    """Each listed ticker's age in days against the newest fetch in the cache; null where nothing dated is stored."""
+    newest = cache.agg(F.max("fetched_at")).scalar()
+    current = cache.groupBy("ticker").agg(F.max("fetched_at").alias("fetched_at")).withColumn("stored", F.lit(True))
+    age = (F.unix_micros(newest) - F.unix_micros("fetched_at")) / F.lit(86_400_000_000)
+    return listing.select("ticker").distinct().join(current, "ticker", "left").select(
+        "ticker", F.coalesce("stored", F.lit(False)).alias("stored"), "fetched_at", age.alias("age_days")
+    )
+
+
 def failed_lookups(cache: DataFrame, listing: DataFrame) -> DataFrame:
     """Tickers whose current payload is unusable (null, corrupt, not an object or empty)."""
     current = scan_snapshot(cache)
