@@ -242,9 +242,6 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep: str = "first", g
     runs = materialize(
         long_texts.mapInArrow(_scan(length), "doc_id long, anchor long, block long, first long, last long"), "runs"
     )
-    # Equal windows share their anchor, so runs alone with theirs hold no repeated text.
-    shared = runs.groupBy("anchor").agg(F.count("*").alias("n")).filter("n > 1").select("anchor")
-    runs = materialize(runs.join(shared, "anchor", "left_semi"), "shared-runs")
 
     blocks = runs.groupBy("block").agg(
         F.min("anchor").alias("anchor"), F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("earliest")
