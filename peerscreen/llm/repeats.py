@@ -247,7 +247,8 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep: str = "first", g
         F.min("anchor").alias("anchor"), F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("earliest")
     )
     blocks = materialize(blocks, "blocks")
-    edges = blocks.groupBy("anchor").agg(F.count("*").alias("variants")).filter("variants > 1")
+    # Stored, so that the join below can split an anchor that very many blocks share.
+    edges = materialize(blocks.groupBy("anchor").agg(F.count("*").alias("variants")).filter("variants > 1"), "edges")
     notable = (
         blocks.join(edges, "anchor", "left")
         .filter("copies > 1 or variants is not null")
