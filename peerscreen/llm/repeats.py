@@ -117,6 +117,7 @@ def _scan(length: int):
 def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     """Rank of every suffix by its first ``length`` bytes; equal prefixes share a rank.
 
+    Each step doubles the bytes compared and sorts only the suffixes still tied.
     Suffixes that end early are compared as if zero bytes followed.
     """
     span = min(8, length)
@@ -124,17 +125,31 @@ def suffix_ranks(data: np.ndarray, length: int) -> np.ndarray:
     keys = np.zeros(len(data), np.uint64)
     for place in range(span):
         keys = (keys << np.uint64(8)) | padded[place : place + len(data)]
-    while True:
+    tied = np.arange(len(data))
+    # One more than the number of smaller suffixes; beyond the end the rank is 0.
+    ranks = np.zeros(len(data) + length, np.uint64)
+    ranks[tied] = 1
+    while len(tied):
         order = np.argsort(keys)
-        ranks = np.empty(len(data), np.uint64)
-        sorted_keys = keys[order]
-        ranks[order] = np.concatenate([[1], 1 + np.cumsum(sorted_keys[1:] != sorted_keys[:-1])])
+        keys, tied = keys[order], tied[order]
+        before = ranks[tied]
+        old_group = _group_starts(before)
+        differs = np.concatenate([[True], (keys[1:] != keys[:-1]), [True]])
+        ranks[tied] = before + (_group_starts(keys) - old_group).astype(np.uint64)
         if span == length:
-            return ranks
+            break
+        tied = tied[~(differs[1:] & differs[:-1])]
         shift = min(span, length - span)
-        later = np.concatenate([ranks[shift:], np.zeros(shift, np.uint64)])
-        keys = (ranks << np.uint64(32)) | later
+        keys = (ranks[tied] << np.uint64(32)) | ranks[tied + shift]
         span += shift
+    return ranks[: len(data)]
+
+
+def _group_starts(values: np.ndarray) -> np.ndarray:
+    """For each of the sorted ``values``, the place of the first equal one."""
+    places = np.arange(len(values))
+    places[1:][values[1:] == values[:-1]] = 0
+    return np.maximum.accumulate(places)
 
 
 def earlier_matches(blocks: list[bytes], order: np.ndarray, length: int, keep: str) -> Iterator[tuple[int, int, int]]:
