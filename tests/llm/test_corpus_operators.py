@@ -181,6 +181,49 @@ def test_word_model_matches_plain_counts(docs, texts):
         assert r.score < 0
 
 
+def test_suffix_tree_matches_plain_counts(spark):
+    import math
+    import zlib
+    from collections import Counter
+
+    # Made-up phrases whose last word depends on the first, three words back, beside many other words.
+    rng = random.Random(6)
+    phrases = ["ask for the moon", "wait for the bus", *(f"w{k}" for k in range(40))]
+    texts = {i: " ".join(rng.choices(phrases, [2, 2, *[9] * 40], k=60)).split() + ["\n"] for i in range(900)}
+    learned = [t for i, t in texts.items() if zlib.crc32(str(i).encode()) % 10]
+    words = Counter(w for t in learned for w in t)
+    total, size = sum(words.values()), len(words) + 1
+    levels: list[dict] = []
+
+    def chance(word, context):
+        for length in range(min(len(levels), len(context)), 0, -1):
+            after = levels[length - 1].get(context[-length:])
+            if after:
+                return (after[word] + len(after) * chance(word, context[-length:][1:])) / (sum(after.values()) + len(after))
+        return (words[word] + 0.1) / (total + 0.1 * size)
+
+    def before(text, at, length):
+        return tuple((["\n"] * length + text)[at : at + length])
+
+    while not levels or levels[-1]:
+        found = defaultdict(Counter)
+        for t in learned:
+            for at, word in enumerate(t):
+                found[before(t, at, len(levels) + 1)][word] += 1
+        kept = {}
+        for context, after in found.items():
+            n = sum(after.values())
+            if n >= 20 and sum(k * math.log(k / n / chance(w, context[1:])) for w, k in after.items()) > len(after):
+                kept[context] = after
+        levels.append(kept)
+    assert len(levels) > 3 and ("ask", "for", "the") in levels[2]
+    rows = spark.createDataFrame([(i, " ".join(t[:-1])) for i, t in texts.items()], "doc_id long, text string").repartition(3)
+    for r in score_texts(rows).collect():
+        text = texts[r.doc_id]
+        gain = sum(math.log10(chance(w, before(text, at, len(levels))) / chance(w, ())) for at, w in enumerate(text))
+        assert r.score - r.base_score == pytest.approx(gain, abs=1e-6)
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/x", "block")]
     urls = {
