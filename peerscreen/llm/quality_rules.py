@@ -1,14 +1,16 @@
 """Quality rules whose cutoffs carry a guarantee against false rejections.
 
 A rule rejects a text when a ratio, such as symbols per character, exceeds a
-cutoff.  Cutoffs come from a fixed grid.  For each stratum (by default the
-language), labelled good texts count how many each cutoff would reject.  An
-exact binomial test then asks whether the true share of good texts rejected
-could still exceed the rule's part of ``max_rejected``.  A cutoff is used only if
-the test rules that out at level ``risk`` divided by the number of tests run
-over all strata, rules and cutoffs, so all guarantees hold together with
-probability ``1 - risk``.  Of the safe cutoffs each rule takes the strictest.
-A stratum with too few labels has no safe cutoff, and its texts all stay.
+cutoff.  Cutoffs come from a fixed grid.  Starting without rules, each step
+tightens one rule by one cutoff, in a fixed order from loose to strict.  For each
+stratum (by default the language), labelled good texts count how many all rules
+together would reject after each step.  An exact binomial test then asks whether
+the true share of good texts rejected could still exceed ``max_rejected``.  The
+steps are taken until the first that the test doesn't clear.  As the order is
+fixed and ends there, every step can be tested at the full level, ``risk``
+divided by the number of strata, and all guarantees hold together with
+probability ``1 - risk``.  A stratum with too few labels takes no step (four
+strata need 217 good texts each), and its texts all stay.
 """
 
 from __future__ import annotations
@@ -42,6 +44,14 @@ RULES: dict[str, tuple[str, str, tuple[float, ...]]] = {
     "word_length": ("word_chars", "n_words", (7.0, 8.0, 9.0, 10.0, 12.0, 15.0, 20.0)),
 }
 
+# Each step's rule and new cutoff: all rules take their loosest cutoff, then their next.
+STEPS = [
+    (rule, sorted(grid, reverse=True)[turn])
+    for turn in range(max(len(grid) for *_, grid in RULES.values()))
+    for rule, (*_, grid) in RULES.items()
+    if turn < len(grid)
+]
+
 
 def binomial_tail(rejected: int, total: int, share: float) -> float:
     """Exact probability of at most ``rejected`` among ``total`` when each is rejected with probability ``share``."""
@@ -52,22 +62,24 @@ def binomial_tail(rejected: int, total: int, share: float) -> float:
 
 
 def safe_cutoffs(labelled: DataFrame, max_rejected: float, risk: float) -> DataFrame:
-    """(stratum, rule, cutoff): the strictest safe cutoff of each rule; ``labelled`` holds the good texts' counts."""
-    tests = [(rule, cutoff, F.sum((_ratio(rule) > cutoff).cast("long"))) for rule, (*_, grid) in RULES.items() for cutoff in grid]
-    counted = labelled.groupBy("stratum").agg(
-        F.count("*").alias("total"),
-        F.array(*[F.struct(F.lit(r).alias("rule"), F.lit(c).alias("cutoff"), n.alias("rejected")) for r, c, n in tests]).alias("tests"),
+    """(stratum, rule, cutoff): each rule's cutoff after the last safe step; ``labelled`` holds the good texts' counts."""
+    first = F.least(*[F.when(_ratio(rule) > cutoff, F.lit(k)) for k, (rule, cutoff) in enumerate(STEPS)])
+    counted = labelled.select("stratum", first.alias("first")).groupBy("stratum").agg(
+        F.count("*").alias("total"), F.array(*[F.count_if(F.col("first") <= k) for k in range(len(STEPS))]).alias("rejected")
     )
     counted = materialize(counted, "cutoff-tests")
-    level = risk / max(1, counted.count() * len(tests))
-    share = max_rejected / len(RULES)
+    level = risk / max(1, counted.count())
+
+    @F.pandas_udf("int")
+    def safe_steps(rejected: pd.Series, total: pd.Series) -> pd.Series:
+        def steps(counts, n: int) -> int:
+            return next((k for k, r in enumerate(counts) if binomial_tail(int(r), n, max_rejected) > level), len(STEPS))
 
-    @F.pandas_udf("boolean")
-    def is_safe(rejected: pd.Series, total: pd.Series) -> pd.Series:
-        return pd.Series([binomial_tail(int(k), int(n), share) <= level for k, n in zip(rejected, total, strict=True)], dtype=bool)
+        return pd.Series([steps(r, int(n)) for r, n in zip(rejected, total, strict=True)], dtype="int32")
 
-    each = counted.select("stratum", "total", F.explode("tests").alias("test")).select("stratum", "total", "test.*")
-    return each.filter(is_safe("rejected", "total")).groupBy("stratum", "rule").agg(F.min("cutoff").alias("cutoff"))
+    steps = F.array(*[F.struct(F.lit(rule).alias("rule"), F.lit(cutoff).alias("cutoff")) for rule, cutoff in STEPS])
+    taken = counted.select("stratum", safe_steps("rejected", "total").alias("n")).select("stratum", F.explode(F.slice(steps, 1, F.col("n"))).alias("step"))
+    return taken.groupBy("stratum", "step.rule").agg(F.min("step.cutoff").alias("cutoff"))
 
 
 def judge_quality(

@@ -153,6 +153,16 @@ def test_safe_cutoffs_reject_bad_texts_only(spark):
     assert rejected == {i for i, *_ in bad}
 
 
+def test_small_strata_get_cutoffs(spark):
+    # Made-up texts: 220 good ones suffice in each of four languages, 200 would not.
+    sizes = {"en": 220, "de": 220, "fr": 220, "es": 200}
+    good = [(f"{lang}{i}", f"some plain words about number {i}", lang, 1) for lang, n in sizes.items() for i in range(n)]
+    bad = [(f"bad {lang}", "$$$ word### " * 12, lang, 0) for lang in sizes]
+    rows = spark.createDataFrame(good + bad, "doc_id string, text string, lang string, quality int")
+    judged = quality_rules.judge_quality(rows.drop("quality"), rows.select("doc_id", "quality"))
+    assert {r.doc_id for r in judged.filter(F.size("broken") > 0).collect()} == {"bad en", "bad de", "bad fr"}
+
+
 def test_quality_scores_on_held_out_rows(spark):
     rng = random.Random(5)
     rows = []
