@@ -21,7 +21,7 @@ from peerscreen.llm.repeats import repeated_passages
 from peerscreen.llm.source_mix import mix_sources
 from peerscreen.llm.suffix_model import score_texts
 from peerscreen.llm.url_rules import judge_urls
-from peerscreen.session import read_table
+from peerscreen.session import materialize, read_table
 
 # A text is taken for good at this score or more.
 GOOD_SCORE = 0.3
@@ -124,30 +124,44 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_table(spark, folder, "documents"), max_passes=2.0)
 
 
+def _with_row_keys(docs: DataFrame) -> DataFrame:
+    """``docs``, stored with a ``row_key`` of its own for every row, in the order of doc_id; rows without one come last."""
+    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
+    return materialize(ordered.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+
+
+def _by_row_key(rows: DataFrame) -> DataFrame:
+    """The rows with their keys as doc_id, so that an operator decides on each row."""
+    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without the documents that the quality model takes for bad."""
-    scored = classify_quality(docs, read_table(spark, folder, "labels"))
-    bad = scored.filter(F.col("score") < GOOD_SCORE).select("doc_id").distinct()
-    return docs.join(bad, "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_keys(docs)
+    scored = classify_quality(rows, read_table(spark, folder, "labels"), key="row_key")
+    return rows.join(scored.filter(F.col("score") < GOOD_SCORE), "row_key", "left_anti").select(docs.columns)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one document of each equal text."""
-    found = exact_duplicates(docs)
-    return docs.join(found.filter("doc_id <> keep_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_keys(docs)
+    copies = exact_duplicates(_by_row_key(rows)).filter("doc_id <> keep_id").select(F.col("doc_id").alias("row_key"))
+    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` with one document of each group of near duplicates."""
-    found = near_duplicates(docs, words=5, threshold=0.75)
-    return docs.join(found.filter("doc_id <> component_id").select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    rows = _with_row_keys(docs)
+    found = near_duplicates(_by_row_key(rows), words=5, threshold=0.75)
+    copies = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("row_key"))
+    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
 
 
 def mix_document_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` in mixed order, those of small sources up to twice."""
-    mixed = mix_sources(docs, max_passes=2.0).select(F.col("doc_id").alias("mixed_id"), F.col("progress").alias("mixed_at"))
-    placed = docs.join(mixed, F.col("doc_id") == F.col("mixed_id"))
-    return placed.orderBy("mixed_at", "mixed_id").select(*[docs[c] for c in docs.columns])
+    rows = _with_row_keys(docs)
+    mixed = mix_sources(_by_row_key(rows), max_passes=2.0).select(F.col("doc_id").alias("row_key"), F.col("progress").alias("mixed_at"))
+    return rows.join(mixed, "row_key").orderBy("mixed_at", "row_key").select(docs.columns)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

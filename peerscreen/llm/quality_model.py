@@ -154,17 +154,19 @@ def fit(rows: np.ndarray, labels: np.ndarray) -> AdditiveModel:
     return model
 
 
-def classify_quality(docs: DataFrame, labels: DataFrame, held_out_part: int = 5) -> DataFrame:
+def classify_quality(docs: DataFrame, labels: DataFrame, held_out_part: int = 5, key: str = "doc_id") -> DataFrame:
     """One row per text: doc_id, held_out, score (0 to 1; higher: label 1 is likelier).
 
     ``labels`` holds doc_id and quality (0 or 1).  Rows whose crc32 of the
     id's text is divisible by ``held_out_part`` are never learned from.  Null
     and empty texts get a score like any other; without labels of both kinds
-    all scores are equal.  Rows that repeat a doc_id are scored each by itself.
+    all scores are equal.  Rows that repeat a doc_id are scored each by itself;
+    ``key`` names a column that tells them apart and is returned in its place.
     """
-    kind = dict(docs.dtypes)["doc_id"]
-    texts = docs.select("doc_id", text_bytes().alias("text"))
-    counts = materialize(texts.mapInArrow(add_counts, f"doc_id {kind}, {COUNT_FIELDS}"), "counts")
+    kinds = {name: dict(docs.dtypes)[name] for name in ("doc_id", key)}
+    texts = docs.select(*kinds, text_bytes().alias("text"))
+    fields = ", ".join(f"{name} {kind}" for name, kind in kinds.items())
+    counts = materialize(texts.mapInArrow(add_counts, f"{fields}, {COUNT_FIELDS}"), "counts")
     held_out = F.coalesce(F.crc32(F.col("doc_id").cast("string")) % held_out_part == 0, F.lit(False))
     known = labels.filter("quality in (0, 1)").select("doc_id", "quality")
     sample = (
@@ -180,6 +182,6 @@ def classify_quality(docs: DataFrame, labels: DataFrame, held_out_part: int = 5)
     def score(batches):
         for batch in batches:
             rows = np.stack([batch[c].to_numpy() for c in COUNTS], axis=1)
-            yield pa.record_batch([batch["doc_id"], batch["held_out"], pa.array(model.scores(features(rows)))], names=["doc_id", "held_out", "score"])
+            yield pa.record_batch([batch[key], batch["held_out"], pa.array(model.scores(features(rows)))], names=[key, "held_out", "score"])
 
-    return counts.withColumn("held_out", held_out).mapInArrow(score, f"doc_id {kind}, held_out boolean, score double")
+    return counts.withColumn("held_out", held_out).mapInArrow(score, f"{key} {kinds[key]}, held_out boolean, score double")

@@ -12,7 +12,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from peerscreen.llm import bpe, exact_dedup, pseudonyms, quality_rules
+from peerscreen.llm import bpe, exact_dedup, jobs, pseudonyms, quality_rules
 from peerscreen.llm.near_dedup import min_max_signature, near_duplicates
 from peerscreen.llm.quality_model import classify_quality
 from peerscreen.llm.repeats import covered_spans, repeated_passages
@@ -234,6 +234,17 @@ def test_suffix_tree_matches_plain_counts(spark):
         assert r.score - r.base_score == pytest.approx(gain, abs=1e-6)
 
 
+def test_stages_keep_one_row_of_repeated_and_missing_ids(spark):
+    # Made-up rows: one id four times, two texts without an id, one of them twice.
+    texts = [(7, "one text of six plain words")] * 4 + [(None, "another one without any id here")] * 2 + [(None, "a third text that stands alone")]
+    rows = spark.createDataFrame([(i, t, "en", "web") for i, t in texts], "doc_id long, text string, lang string, source string")
+    once = sorted(set(texts), key=str)
+    for stage in (jobs.drop_exact_copies, jobs.drop_near_copies):
+        assert sorted(((r.doc_id, r.text) for r in stage(spark, rows, "").collect()), key=str) == once
+    mixed = jobs.mix_document_sources(spark, rows, "")
+    assert sorted(((r.doc_id, r.text) for r in mixed.collect()), key=str) == sorted(texts, key=str)
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/x", "block")]
     urls = {
