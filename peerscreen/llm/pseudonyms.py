@@ -76,7 +76,6 @@ FIRST_DAY = dt.date(1900, 1, 1)
 DAYS = (dt.date(2100, 1, 1) - FIRST_DAY).days
 
 _LOWER, _UPPER, _DIGITS = "abcdefghijklmnopqrstuvwxyz", "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "0123456789"
-_HEX = "0123456789abcdef"
 
 
 class Pseudonyms:
@@ -85,7 +84,8 @@ class Pseudonyms:
     # Whatever can be personal data, in the order in which alternatives are tried.
     PATTERN = re.compile(
         r"(?P<email>(?<![\w.+-])[A-Za-z0-9_.+-]+@(?:[A-Za-z0-9-]+\.)+[A-Za-z]{2,}(?![\w-]))"
-        r"|(?P<secret>(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|(?<![0-9a-zA-Z])(?=[0-9a-f]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,128}(?![0-9a-zA-Z]))"
+        r"|(?P<secret>(?<![A-Za-z0-9])AKIA[A-Z0-9]{16}(?![A-Za-z0-9])|(?<![0-9a-zA-Z])(?=[0-9a-f]*[a-f])(?=[a-f]*[0-9])[0-9a-f]{16,128}(?![0-9a-zA-Z])"
+        r"|(?<![0-9a-zA-Z])(?=[0-9A-F]*[A-F])(?=[A-F]*[0-9])[0-9A-F]{16,128}(?![0-9a-zA-Z]))"
         r"|(?P<date>(?<!\d)(?<!\d[-/.])(?:\d{4}-\d{2}-\d{2}|\d{2}[/.]\d{2}[/.]\d{4})(?!\d)(?![-/.]\d))"
         r"|(?P<address>(?<!\d)(?<!\d\.)\d{1,3}(?:\.\d{1,3}){3}(?!\d)(?!\.\d))"
         r"|(?P<phone>(?<![\w+])\+\d{1,3}[ .-]?(?:\(\d{1,4}\)[ .-]?)?\d{2,4}(?:[ .-]?\d{2,4}){1,4}(?!\d)|(?<![\w(])\(\d{3}\) ?\d{3}[ .-]\d{4}(?!\d)|(?<![\d-])\d{3}-\d{3}-\d{4}(?![\d-]))"
@@ -132,7 +132,14 @@ class Pseudonyms:
     def secret(self, text: str) -> str:
         if text.startswith("AKIA"):
             return "AKIA" + self._letters("key", text[4:], (_UPPER + _DIGITS,))
-        return self._letters("hex", text, (_HEX,))
+        upper = text.isupper()
+
+        def valid(value: int) -> bool:
+            digits = f"{value:0{len(text)}x}"
+            return not digits.isdecimal() and not digits.isalpha()
+
+        value = self._permuted(f"{'HEX' if upper else 'hex'}{'0' * len(text)}", int(text, 16), 16 ** len(text), valid)
+        return f"{value:0{len(text)}{'X' if upper else 'x'}}"
 
     def date(self, text: str) -> str | None:
         if text[4] == "-":

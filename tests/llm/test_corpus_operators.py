@@ -139,6 +139,16 @@ def test_pseudonyms_keep_format_and_reverse(spark):
     assert sorted(map(network.permute, range(1000))) == list(range(1000))
 
 
+def test_upper_case_hexadecimal_secrets():
+    # Invented keys.
+    key = b"0123456789abcdef"
+    for secret in ("9F86D081884C7D65", "9f86d081884c7d65"):
+        new, found = pseudonyms.Pseudonyms(key).replace(f'token = "{secret}"')
+        assert [k for *_, k in found] == ["secret"] and secret not in new
+        assert re.fullmatch("[0-9A-F]{16}" if secret.isupper() else "[0-9a-f]{16}", new[9:-1])
+        assert pseudonyms.Pseudonyms(key, reverse=True).replace(new)[0] == f'token = "{secret}"'
+
+
 def test_binomial_tail_is_exact():
     assert quality_rules.binomial_tail(0, 10, 0.1) == pytest.approx(0.9**10)
     assert quality_rules.binomial_tail(10, 10, 0.1) == pytest.approx(1)
