@@ -15,7 +15,7 @@ import datetime as dt
 import hashlib
 import hmac
 import re
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -183,24 +183,57 @@ class Pseudonyms:
         if check_digit(digits[:-1]) != digits[-1] or not digits.strip("0"):
             return None
         width = len(digits) - 2
-        # The first digit names the kind of card and stays.
-        body = digits[0] + str(self._permuted(f"card{width}", int(digits[1:-1]), 10**width)).zfill(width)
-        new = iter(body + check_digit(body))
+
+        def whole(value: int) -> str:
+            # The first digit names the kind of card and stays.
+            body = digits[0] + str(value).zfill(width)
+            return body + check_digit(body)
+
+        # Numbers after the card then pass or fail together with it as before, so reversal finds the same card.
+        after = check_digit(digits)
+        value = self._permuted(f"card{width}", int(digits[1:-1]), 10**width, lambda v: check_digit(whole(v)) == after)
+        new = iter(whole(value))
         return "".join(next(new) if c in _DIGITS else c for c in text)
 
+    def _card_within(self, text: str, begin: int, end: int) -> tuple[int, int] | None:
+        """Place of the longest valid card number that begins and ends at a separator."""
+        groups = [m.span() for m in re.finditer(r"\d+", text[begin:end])]
+        spans = [(begin + a, begin + b) for k, (a, _) in enumerate(groups) for _, b in groups[k:]]
+        for a, b in sorted(spans, key=lambda s: s[0] - s[1]):
+            digits = re.sub(r"\D", "", text[a:b])
+            if len(digits) >= 13 and check_digit(digits[:-1]) == digits[-1] and digits.strip("0"):
+                return a, b
+        return None
+
+    def _values(self, text: str, begin: int, end: int) -> Iterator[tuple[int, int, str, str]]:
+        """(begin, end, kind, pseudonym) of each value in a part of the text."""
+        while match := self.PATTERN.search(text, begin, end):
+            kind, (first, begin) = match.lastgroup, match.span()
+            new = getattr(self, kind)(match.group())
+            if new is not None:
+                yield first, begin, kind, new
+            elif kind == "card":
+                # The run may hold a card beside other numbers, such as its expiry date.
+                inner = self._card_within(text, first, begin)
+                following = re.compile(r"\d+").match(text, first).end()
+                if inner is None:
+                    begin = following
+                    continue
+                if inner[0] > first:
+                    yield from self._values(text, following, inner[0])
+                yield *inner, kind, self.card(text[slice(*inner)])
+                begin = inner[1]
+
     def replace(self, text: str) -> tuple[str, list[tuple[int, int, str]]]:
         """The text with pseudonyms, and (begin, end, kind) of each in the new text."""
         if not re.search(r"[@0-9]", text):
             return text, []
         parts, found, size, at = [], [], 0, 0
-        for match in self.PATTERN.finditer(text):
-            new = getattr(self, match.lastgroup)(match.group())
-            if new is None:
-                continue
-            parts += [text[at : match.start()], new]
-            size += match.start() - at
-            found.append((size, size + len(new), match.lastgroup))
-            size, at = size + len(new), match.end()
+        for begin, end, kind, new in self._values(text, 0, len(text)):
+            parts += [text[at:begin], new]
+            size += begin - at
+            found.append((size, size + len(new), kind))
+            size, at = size + len(new), end
         return "".join([*parts, text[at:]]), found
 
 

@@ -149,6 +149,16 @@ def test_upper_case_hexadecimal_secrets():
         assert pseudonyms.Pseudonyms(key, reverse=True).replace(new)[0] == f'token = "{secret}"'
 
 
+def test_cards_beside_other_numbers():
+    # A well-known trial card number with made-up numbers around it.
+    key, card = b"0123456789abcdef", "4111111111111111"
+    alone = pseudonyms.Pseudonyms(key).replace(card)[0]
+    for text in (f"{card} 12/27", f"12 {card}", f"{card} 123", f"12 {card} 7", "12345678 12345 4111 1111 1111 1111"):
+        new = pseudonyms.Pseudonyms(key).replace(text)[0]
+        assert new.replace(" ", "") == text.replace(" ", "").replace(card, alone) != text.replace(" ", "")
+        assert pseudonyms.Pseudonyms(key, reverse=True).replace(new)[0] == text
+
+
 def test_binomial_tail_is_exact():
     assert quality_rules.binomial_tail(0, 10, 0.1) == pytest.approx(0.9**10)
     assert quality_rules.binomial_tail(10, 10, 0.1) == pytest.approx(1)
