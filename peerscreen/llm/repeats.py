@@ -12,9 +12,8 @@ only the later copies; ``keep="none"`` removes every copy.
    copies of a document cost one row per task.  Each but the first is a later copy.
 3. *Blocks that differ but share an anchor* lie at the edges of repeated
    passages.  One copy of each goes to the task of its anchor, which puts their
-   suffixes in order by prefix doubling.  Among suffixes that agree in
-   ``length`` bytes, the previous smaller position in suffix order is an earlier
-   match: the longest previous factor there reaches ``length``.
+   suffixes in order by prefix doubling.  Suffixes that agree in ``length`` bytes
+   get equal ranks, and each but the first in the corpus has an earlier match.
 4. An anchor with more than ``group_limit`` different blocks is never gathered:
    its windows are exchanged by digest and counted instead.
 
