@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscreen.llm import bpe
+from peerscreen.llm.benchmark_overlap import benchmark_overlap
 from peerscreen.llm.exact_dedup import exact_duplicates
 from peerscreen.llm.near_dedup import near_duplicates
 from peerscreen.llm.pseudonyms import pseudonymize
@@ -20,7 +21,9 @@ from peerscreen.llm.quality_rules import judge_quality
 from peerscreen.llm.repeats import repeated_passages
 from peerscreen.llm.source_mix import mix_sources
 from peerscreen.llm.suffix_model import score_texts
+from peerscreen.llm.token_links import ByteLevelTokenizer, PieceTokenizer, link_tokens
 from peerscreen.llm.url_rules import judge_urls
+from peerscreen.llm.whitening import whiten
 from peerscreen.session import materialize, read_table
 
 # A text is taken for good at this score or more.
@@ -124,6 +127,47 @@ def source_mixture(spark: SparkSession, folder: str) -> DataFrame:
     return mix_sources(read_table(spark, folder, "documents"), max_passes=2.0)
 
 
+def whitened_embeddings(spark: SparkSession, folder: str) -> DataFrame:
+    """Every embedding along the 32 directions in which embeddings vary most, at unit variance."""
+    usable = "forall(embedding, entry -> entry is not null and not isnan(entry) and abs(entry) < double('infinity'))"
+    steps = "transform(embedding, entry -> cast(floor(64 * cast(entry AS double)) AS long) + 1000000)"
+    vectors = read_table(spark, folder, "embeddings").filter(usable).select("vec_id", F.expr(steps).alias("x"))
+    spread = whiten(materialize(vectors, "vectors"), "vec_id", components=32)
+    spread = spread.select("*", F.posexplode("whitened").alias("place", "along"))
+    return spread.select(
+        "vec_id",
+        (F.col("place") + 1).alias("component"),
+        "n",
+        F.col("deviation").cast("long").alias("deviation"),
+        F.col("along").alias("whitened"),
+        F.col("explained")[F.col("place")].alias("explained"),
+        "identity_error",
+    )
+
+
+def token_alignment(spark: SparkSession, folder: str) -> DataFrame:
+    """Link the tokens of a byte-level vocabulary with those of a piece vocabulary in every document."""
+    tokenizers = os.environ["TOKENIZER_DIR"]
+    with open(os.path.join(tokenizers, "byte_bpe_50k.json"), encoding="utf-8") as file:
+        first = ByteLevelTokenizer(file.read())
+    with open(os.path.join(tokenizers, "piece_bpe_32k.model"), "rb") as file:
+        second = PieceTokenizer(file.read())
+    return link_tokens(read_table(spark, folder, "documents"), first, second)
+
+
+def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
+    """How many words of every document stand in ten-word windows of benchmark items, and in whose."""
+    found = benchmark_overlap(read_table(spark, folder, "documents"), read_table(spark, folder, "benchmark"), length=10)
+    return found.select(
+        "doc_id",
+        "n_words",
+        "n_hit",
+        F.size("items").cast("long").alias("n_items"),
+        F.sha2(F.array_join("items", ","), 256).alias("items_sha256"),
+        (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
 def _with_row_keys(docs: DataFrame) -> DataFrame:
     """``docs``, stored with a ``row_key`` of its own for every row, in the order of doc_id; rows without one come last."""
     ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))

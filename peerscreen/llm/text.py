@@ -7,7 +7,11 @@ vertical tab, form feed, carriage return).
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
@@ -17,6 +21,9 @@ ASCII_LOWER = bytes.maketrans(b"ABCDEFGHIJKLMNOPQRSTUVWXYZ", b"abcdefghijklmnopq
 # The same white space as a Java regular expression class.
 WHITE_SPACE = r"[\x20\x09-\x0D]"
 
+# Bytes of text handled together.
+BLOCK_BYTES = 1 << 22
+
 _RANDOM = np.random.default_rng(20240229)
 _WORD_PLACE = _RANDOM.integers(0, 2**63, 64, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 
@@ -26,6 +33,17 @@ def text_bytes(column: str = "text") -> Column:
     return F.coalesce(F.col(column).cast("string"), F.lit("")).cast("binary")
 
 
+def text_blocks(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Slices of the batch with about ``BLOCK_BYTES`` of text each."""
+    sizes = np.cumsum(pc.binary_length(batch["text"]).to_numpy().astype(np.int64))
+    begin = 0
+    while begin < batch.num_rows:
+        before = sizes[begin - 1] if begin else 0
+        end = max(begin + 1, int(np.searchsorted(sizes, before + BLOCK_BYTES, side="right")))
+        yield batch.slice(begin, end - begin)
+        begin = end
+
+
 def mixed(values: np.ndarray) -> np.ndarray:
     """Spread every input bit over all 64 output bits."""
     values = values ^ (values >> np.uint64(32))
