@@ -94,10 +94,9 @@ class _Side:
 
 def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """For every byte at which a token of both sides ends, the number of tokens up to it on each side."""
-    place_a = {end: n for n, end in enumerate(ends_a.tolist(), 1)}
-    place_b = {end: n for n, end in enumerate(ends_b.tolist(), 1)}
+    place_a, place_b = (dict(zip(ends.tolist(), range(1, len(ends) + 1), strict=True)) for ends in (ends_a, ends_b))
     shared = sorted(place_a.keys() & place_b.keys())
-    return np.array([place_a[end] for end in shared], np.int64), np.array([place_b[end] for end in shared], np.int64)
+    return tuple(np.array(list(map(place.__getitem__, shared)), np.int64) for place in (place_a, place_b))
 
 
 def linked_pairs(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
