@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from peerscreen.operators import groups, history, metrics, reports
-from peerscreen.plans import backfill, runs_summary, screens
+from peerscreen.plans import backfill, runs_summary, screens, upkeep
 from peerscreen.plans.run import PayloadStore, RunLog, RunSettings
 from peerscreen.plans.run import screening_run as _screening_run
 from peerscreen.session import materialize, new_work_folder, read_table
@@ -155,12 +155,27 @@ def upsert_snapshot(spark: SparkSession, folder: str, kept: str | None = None) -
     ``kept`` names a folder whose store goes on from run to run; a second run
     on it looks nothing up.  Without it, the store starts anew.
     """
-    store = PayloadStore(spark, [_cache(spark, folder)], f"{kept or new_work_folder(spark, 'kept')}/payload_store")
-    now = dt.datetime.now(dt.timezone.utc)
+    store, now = _upkeep(spark, folder, kept), dt.datetime.now(dt.timezone.utc)
     answers = provider.StoredAnswers(_responses(spark, folder))
     return store.refresh(_listing(spark, folder), answers, now)
 
 
+def _upkeep(spark: SparkSession, folder: str, kept: str | None) -> PayloadStore:
+    """The store to maintain, which starts from the folder's cache."""
+    return PayloadStore(spark, [_cache(spark, folder)], f"{kept or new_work_folder(spark, 'kept')}/payload_store")
+
+
+def refresh_payload_cache(spark: SparkSession, folder: str, kept: str | None = None) -> DataFrame:
+    """Fetch failed and outdated payloads again; returns the new cache, one row per ticker, with what was done."""
+    answers, now = provider.StoredAnswers(_responses(spark, folder)), dt.datetime.now(dt.timezone.utc)
+    return upkeep.refresh_payload_cache(_upkeep(spark, folder, kept), _listing(spark, folder), answers, now)
+
+
+def thin_payload_history(spark: SparkSession, folder: str, kept: str | None = None) -> DataFrame:
+    """Keep only each ticker's last payload per month in the cache; returns the new cache."""
+    return upkeep.thin_payload_history(_upkeep(spark, folder, kept))
+
+
 def lookup_error_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Provider failures grouped by message."""
     return provider.lookup_error_summary(_responses(spark, folder))

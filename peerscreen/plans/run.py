@@ -1,9 +1,10 @@
 """A full screening run: listing to reports, with the payload cache and an audit record.
 
-Stores are append-only folders of Parquet, so nothing is rewritten in place:
+Nothing is rewritten in place:
 
 * ``PayloadStore``  the payload cache: read-only base tables plus a folder
-  that new fetches are appended to, one partition per fetch.
+  that new fetches are appended to, one partition per fetch.  It can be replaced
+  as a whole by a new version.
 * ``RunLog``        past run records: base tables plus an append folder.
 
 Each run writes under ``<out_root>/<run_id>/`` and fails rather than
@@ -18,6 +19,7 @@ import datetime as dt
 import uuid
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -27,6 +29,7 @@ from peerscreen.operators.groups import industry_profile
 from peerscreen.operators.metrics import build_metrics, build_metrics_from_payloads
 from peerscreen.operators.reports import distinct_tickers, selections_wide
 from peerscreen.plans.screens import (
+    DEFAULT_SPECS,
     LONG_COLUMNS,
     ScreenRunner,
     load_specs,
@@ -34,9 +37,18 @@ from peerscreen.plans.screens import (
     stacking_order,
 )
 from peerscreen.session import materialize
-from peerscreen.sources.listing import cap_universe, conform_listing, listing_file_check
+from peerscreen.sources.listing import (
+    DEFAULT_COLUMNS,
+    ListingColumns,
+    cap_universe,
+    conform_listing,
+    listing_file_check,
+    read_listing_files,
+)
+from peerscreen.sources.provider import lookup_batches, store_answers
 from peerscreen.sources.sinks import write_csv_report, write_partitioned_reports
 from peerscreen.sources.snapshot import CACHE_COLUMNS, scan_snapshot, snapshot_misses
+from peerscreen.sources.versions import Versions, open_folder
 
 # Report writes of one run that may have Spark jobs running at the same time.
 REPORT_THREADS = 4
@@ -70,55 +82,63 @@ RUN_LOG_SCHEMA = T.StructType(
 )
 
 
-def _open_folder(spark: SparkSession, path: str, schema: T.StructType) -> None:
-    """Append an empty, typed file to a store folder, creating it if needed.
-
-    Reads of the folder then always find it, with its schema, whether or not
-    anything has been appended yet; an existing folder keeps its rows.
-    """
-    spark.createDataFrame([], schema).coalesce(1).write.mode("append").parquet(path)
-
-
 @dataclass
 class PayloadStore:
-    """The payload cache: base tables plus an append-only folder of new fetches."""
+    """The payload cache: base tables, or the version that replaced them, plus a folder of new fetches."""
 
     spark: SparkSession
     base: list[DataFrame]
     append_path: str
 
     def __post_init__(self) -> None:
-        _open_folder(self.spark, f"{self.append_path}/fetch_id=opened", CACHE_SCHEMA)
+        # Spark skips names that begin with an underscore when it reads the folder around them.
+        self.versions = Versions(self.spark, f"{self.append_path}/_versions")
+        self._open(self.versions.newest())
+
+    def _open(self, version: str | None) -> None:
+        open_folder(self.spark, f"{self._fetches(version)}/fetch_id=opened", CACHE_SCHEMA)
+
+    def _fetches(self, version: str | None) -> str:
+        return f"{self.versions.folder(version)}/fetches" if version else self.append_path
+
+    def _read(self, path: str) -> DataFrame:
+        return self.spark.read.schema(CACHE_SCHEMA).parquet(path).select(*CACHE_COLUMNS)
 
     def appended(self) -> DataFrame:
-        return self.spark.read.schema(CACHE_SCHEMA).parquet(self.append_path).select(*CACHE_COLUMNS)
+        """Rows fetched since the store began or was last replaced."""
+        return self._read(self._fetches(self.versions.newest()))
 
     def rows(self) -> DataFrame:
-        parts = [b.select(*CACHE_COLUMNS) for b in self.base] + [self.appended()]
-        out = parts[0]
-        for p in parts[1:]:
-            out = out.unionByName(p)
-        return out
+        version = self.versions.newest()
+        base = [self._read(f"{self.versions.folder(version)}/rows")] if version else [b.select(*CACHE_COLUMNS) for b in self.base]
+        return reduce(DataFrame.unionByName, [*base, self._read(self._fetches(version))])
 
-    def refresh(self, listing: DataFrame, provider, now: dt.datetime, chunks: int = 1) -> DataFrame:
+    def refresh(self, listing: DataFrame, provider, now: dt.datetime) -> DataFrame:
         """Append a fetched payload for every listed ticker not yet stored; return the appended rows.
 
         Stored tickers are never refreshed and stored failures are never
-        retried.  Misses are fetched in ``chunks`` separately committed
-        batches, so a run stopped partway keeps what it fetched and a rerun
-        looks up only the tickers still missing.
+        retried.  Answers are committed in the provider's batches, so a run
+        stopped partway keeps what it fetched and a rerun looks up only the
+        tickers still missing.
         """
         fetch_id = f"{now:%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:8]}"
-        misses = materialize(snapshot_misses(listing, self.rows()), "misses")
-        for chunk in range(chunks):
-            answers = provider.answers(misses.where(F.pmod(F.xxhash64("ticker"), F.lit(chunks)) == chunk))
+        path = f"{self._fetches(self.versions.newest())}/fetch_id={fetch_id}"
+        open_folder(self.spark, path, CACHE_SCHEMA)
+        for batch in lookup_batches(provider, materialize(snapshot_misses(listing, self.rows()), "misses")):
+            answers = provider.answers(batch)
             new_rows = answers.select("ticker", "info_json", F.lit(now).cast("timestamp").alias("fetched_at"))
-            new_rows.write.mode("append").parquet(f"{self.append_path}/fetch_id={fetch_id}")
-        return (
-            self.spark.read.schema(CACHE_SCHEMA)
-            .parquet(f"{self.append_path}/fetch_id={fetch_id}")
-            .select(*CACHE_COLUMNS)
-        )
+            new_rows.write.mode("append").parquet(path)
+        return self._read(path)
+
+    def replace(self, rows: DataFrame) -> DataFrame:
+        """Put ``rows`` in the place of all that is stored, and return them as stored, with any further columns.
+
+        Readers see the old rows until the new ones are complete.
+        """
+        version = self.versions.write(rows)
+        self._open(version)
+        self.versions.commit(version)
+        return self.spark.read.parquet(f"{self.versions.folder(version)}/rows")
 
 
 @dataclass
@@ -130,7 +150,7 @@ class RunLog:
     append_path: str
 
     def __post_init__(self) -> None:
-        _open_folder(self.spark, self.append_path, RUN_LOG_SCHEMA)
+        open_folder(self.spark, self.append_path, RUN_LOG_SCHEMA)
 
     def rows(self) -> DataFrame:
         parts = [b.select(*RUN_LOG_SCHEMA.fieldNames()) for b in self.base]
@@ -160,7 +180,7 @@ class RunSettings:
     cache_enabled: bool = True
     sanitized: bool = False
     max_tickers: int | None = None
-    fetch_chunks: int = 1
+    columns: ListingColumns = DEFAULT_COLUMNS
 
 
 @dataclass
@@ -170,6 +190,8 @@ class RunResult:
     long: DataFrame
     record: DataFrame
     output_files: list[str] = field(default_factory=list)
+    # What was looked up: one row per ticker.
+    fetched: DataFrame | None = None
 
 
 def _seconds(start: dt.datetime, end: dt.datetime) -> float:
@@ -179,14 +201,14 @@ def _seconds(start: dt.datetime, end: dt.datetime) -> float:
 def screening_run(
     spark: SparkSession,
     lines: DataFrame,
-    specs: DataFrame,
+    specs: DataFrame | None,
     provider,
     out_root: str,
     run_log: RunLog,
     store: PayloadStore | None = None,
     settings: RunSettings = RunSettings(),
 ) -> RunResult:
-    """Run every configured screen end to end and record the run.
+    """Run every configured screen, or the default ones without ``specs``, end to end and record the run.
 
     Specs and listing files are validated before any lookup.  With the
     cache on, misses are fetched and appended to ``store`` and metrics are
@@ -210,29 +232,29 @@ def screening_run(
         "error": None,
     }
     failure: BaseException | None = None
-    long = None
+    long = fetched = None
     try:
-        spec_list = load_specs(specs)
+        spec_list = DEFAULT_SPECS if specs is None else load_specs(specs)
         record["strategies"] = [s.name for s in spec_list]
-        bad = listing_file_check(lines).where(F.col("status") == "error")
+        bad = listing_file_check(lines, settings.columns).where(F.col("status") == "error")
         found = bad.agg(F.count("*").alias("n"), F.min("file_name").alias("first")).first()
         if found["n"]:
             raise ValueError(f"{found['n']} listing files failed validation, the first is {found['first']}")
-        listing = (
-            cap_universe(lines, settings.max_tickers) if settings.max_tickers is not None else conform_listing(lines)
-        )
+        if settings.max_tickers is None:
+            listing = conform_listing(lines, settings.columns)
+        else:
+            listing = cap_universe(lines, settings.max_tickers, settings.columns)
         listing.write.mode("errorifexists").parquet(f"{run_dir}/_listing")
         listing = spark.read.parquet(f"{run_dir}/_listing")
         record["tickers_loaded"] = listing.count()
         if settings.cache_enabled:
             if store is None:
                 raise ValueError("the cache is enabled but no payload store was given")
-            store.refresh(listing, provider, start, settings.fetch_chunks)
+            fetched = store.refresh(listing, provider, start)
             metrics = build_metrics(listing, scan_snapshot(store.rows()), settings.sanitized)
         else:
-            answers_path = f"{run_dir}/_answers"
-            provider.answers(listing.select("ticker")).write.mode("errorifexists").parquet(answers_path)
-            metrics = build_metrics_from_payloads(listing, spark.read.parquet(answers_path), settings.sanitized)
+            fetched = store_answers(provider, listing, f"{run_dir}/_answers")
+            metrics = build_metrics_from_payloads(listing, fetched, settings.sanitized)
         metrics.write.mode("errorifexists").parquet(f"{run_dir}/_metrics")
         metrics = spark.read.parquet(f"{run_dir}/_metrics")
 
@@ -277,4 +299,18 @@ def screening_run(
     written = run_log.append(record)
     if failure is not None:
         raise failure
-    return RunResult(run_id, run_dir, long, written, list(record["output_files"]))
+    return RunResult(run_id, run_dir, long, written, list(record["output_files"]), fetched)
+
+
+def screen_listing_files(
+    spark: SparkSession, folder: str, provider, work: str, columns: ListingColumns = DEFAULT_COLUMNS, pattern: str = "*"
+) -> RunResult:
+    """A first run without any configuration: the default screens over a folder of listing CSV files.
+
+    Every listed ticker is looked up once.  Reports and a run log are written
+    under ``work``; later runs on the same folder continue the log.
+    """
+    lines = read_listing_files(spark, folder, pattern)
+    log = RunLog(spark, [], f"{work}/run_log")
+    settings = RunSettings(cache_enabled=False, columns=columns)
+    return screening_run(spark, lines, None, provider, f"{work}/runs", log, None, settings)

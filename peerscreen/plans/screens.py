@@ -106,6 +106,13 @@ class ScreenSpec:
         return value if value is not None and value > 0 else None
 
 
+# What a run screens for unless it is configured: every screen but the custom one, with its own limits.
+DEFAULT_SPECS = [
+    ScreenSpec(place, s.name, s.top_overall, s.top_per_industry)
+    for place, s in enumerate((s for s in SCREENS.values() if s.name != "low_price_to_book"), 1)
+]
+
+
 # The spec check in SQL over the screen_specs table, for cross-checking in another engine.
 SCREEN_SPECS_CHECK_SQL = """
 WITH checked AS (

@@ -5,20 +5,32 @@ A listing file arrives as a table of its lines (``file_name``, ``line_no``,
 the first line starting with ``Company name``.  Later non-empty lines are CSV
 records.  Column positions come from each file's own header, so files with
 different column orders, extra columns or a missing industry column mix
-freely.
+freely.  ``ListingColumns`` says what the columns are called, and
+``read_listing_files`` reads the lines from a folder of plain text files.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from dataclasses import dataclass
+
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from peerscreen.functions.cleaning import is_blank, normalize_ticker, strip_white_space
+from peerscreen.session import materialize
+
+
+@dataclass(frozen=True)
+class ListingColumns:
+    """What the files call their columns.  A file's header is its first line that starts with ``name``."""
+
+    name: str = "Company name"
+    code: str = "Listing code"
+    industry: str = "Industry group"
+
+
+DEFAULT_COLUMNS = ListingColumns()
 
-HEADER_PREFIX = "Company name"
-NAME_COLUMN = "Company name"
-CODE_COLUMN = "Listing code"
-INDUSTRY_COLUMN = "Industry group"
 # Industry given to every row of a file that has no industry column.
 MISSING_INDUSTRY = "Unknown"
 
@@ -155,6 +167,29 @@ HAVING count(*) >= 2
 """.replace("{listing}", CONFORM_LISTING_SQL)
 
 
+def read_listing_files(spark: SparkSession, folder: str, pattern: str = "*") -> DataFrame:
+    """The lines of the text files in ``folder`` whose names match ``pattern``: file_name, line_no, line.
+
+    Large files are read in parts by several tasks; counting the lines of each
+    part gives the others their numbers.  Lines may end as on any system, and a
+    byte order mark is dropped.  Files without any text have no rows.
+    """
+    # A name arrives percent-encoded, but for its plus signs.
+    name = F.url_decode(F.replace(F.col("_metadata.file_name"), F.lit("+"), F.lit("%2B")))
+    lines = spark.read.option("pathGlobFilter", pattern).text(folder).select(
+        name.alias("file_name"), F.col("_metadata.file_block_start").alias("part"), F.col("value").alias("line")
+    )
+    # Stored, so that every later read sees the same places within a part.
+    lines = materialize(lines.withColumn("place", F.monotonically_increasing_id()), "listing-lines")
+    earlier = Window.partitionBy("file_name").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    parts = lines.groupBy("file_name", "part").agg(F.count("*").alias("held"))
+    parts = parts.select("file_name", "part", F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("before"))
+    inside = F.row_number().over(Window.partitionBy("file_name", "part").orderBy("place"))
+    return lines.withColumn("inside", inside).join(parts, ["file_name", "part"]).select(
+        "file_name", (F.col("before") + F.col("inside")).alias("line_no"), F.regexp_replace("line", "^\ufeff", "").alias("line")
+    )
+
+
 def csv_tokens(line: Column) -> Column:
     """The raw CSV fields of a line, each with its trailing comma, in order."""
     return F.regexp_extract_all(line, F.lit(CSV_TOKEN), 0)
@@ -175,23 +210,23 @@ def csv_fields(line: Column) -> Column:
     return F.transform(csv_tokens(line), csv_value)
 
 
-def file_headers(lines: DataFrame) -> DataFrame:
+def file_headers(lines: DataFrame, columns: ListingColumns = DEFAULT_COLUMNS) -> DataFrame:
     """One row per file: its header line and the positions of the known columns.
 
     Positions are 1-based and 0 when the column is absent; ``header_line_no``
     is null for a file without a header.
     """
     header = F.min(
-        F.when(F.col("line").startswith(HEADER_PREFIX), F.struct("line_no", "line"))
+        F.when(F.col("line").startswith(columns.name), F.struct("line_no", "line"))
     ).alias("h")
     per_file = lines.groupBy("file_name").agg(header)
     names = csv_fields(F.col("h.line"))
     return per_file.select(
         "file_name",
         F.col("h.line_no").alias("header_line_no"),
-        F.coalesce(F.array_position(names, NAME_COLUMN), F.lit(0)).alias("name_pos"),
-        F.coalesce(F.array_position(names, CODE_COLUMN), F.lit(0)).alias("code_pos"),
-        F.coalesce(F.array_position(names, INDUSTRY_COLUMN), F.lit(0)).alias("industry_pos"),
+        F.coalesce(F.array_position(names, columns.name), F.lit(0)).alias("name_pos"),
+        F.coalesce(F.array_position(names, columns.code), F.lit(0)).alias("code_pos"),
+        F.coalesce(F.array_position(names, columns.industry), F.lit(0)).alias("industry_pos"),
     )
 
 
@@ -199,14 +234,14 @@ def _field(fields: Column, pos: Column) -> Column:
     return F.when(pos > 0, F.try_element_at(fields, pos.cast("int")))
 
 
-def parsed_records(lines: DataFrame, require_header: bool = True) -> DataFrame:
+def parsed_records(lines: DataFrame, require_header: bool = True, columns: ListingColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Records of every file with the known columns picked out by header position.
 
     With ``require_header`` a file without a header line fails the job;
     without it, such files simply give no records.  Output carries
     ``has_code`` and ``has_industry`` for the conforming step.
     """
-    joined = lines.join(file_headers(lines), "file_name", "left")
+    joined = lines.join(file_headers(lines, columns), "file_name", "left")
     is_record = (F.col("line_no") > F.col("header_line_no")) & (F.col("line") != "")
     if require_header:
         # One condition, so that files without any text are checked as well.
@@ -224,9 +259,9 @@ def parsed_records(lines: DataFrame, require_header: bool = True) -> DataFrame:
     )
 
 
-def scan_listing_csv(lines: DataFrame) -> DataFrame:
+def scan_listing_csv(lines: DataFrame, columns: ListingColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Raw listing rows of every file: one per non-empty line after the header."""
-    return parsed_records(lines).select(
+    return parsed_records(lines, columns=columns).select(
         "file_name", "line_no", "company_name", "listing_code", "industry"
     )
 
@@ -240,7 +275,7 @@ def conform(records: DataFrame, require_code: bool = True) -> DataFrame:
     """
     code = F.when(
         ~F.col("has_code"),
-        F.raise_error(F.concat(F.lit("listing file has no 'Listing code' column: "), F.col("file_name"))),
+        F.raise_error(F.concat(F.lit("listing file has no column of listing codes, such as 'Listing code': "), F.col("file_name"))),
     ).otherwise(F.col("listing_code"))
     checked = records.withColumn("listing_code", code) if require_code else records
     return checked.where(~is_blank(F.col("listing_code"))).select(
@@ -255,25 +290,25 @@ def conform(records: DataFrame, require_code: bool = True) -> DataFrame:
     )
 
 
-def conform_listing(lines: DataFrame) -> DataFrame:
+def conform_listing(lines: DataFrame, columns: ListingColumns = DEFAULT_COLUMNS) -> DataFrame:
     """The canonical listing of all files (see ``conform``)."""
-    return conform(parsed_records(lines))
+    return conform(parsed_records(lines, columns=columns))
 
 
-def cap_universe(lines: DataFrame, k: int) -> DataFrame:
+def cap_universe(lines: DataFrame, k: int, columns: ListingColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Canonical rows among the first ``k`` records in file order.
 
     Code-less and footer records count toward ``k``.  The cap is a top-k on
     (file_name, line_no), so Spark plans it as a bounded sort per task.
     """
-    first = parsed_records(lines).orderBy("file_name", "line_no").limit(k)
+    first = parsed_records(lines, columns=columns).orderBy("file_name", "line_no").limit(k)
     return conform(first)
 
 
-def listing_file_check(lines: DataFrame) -> DataFrame:
+def listing_file_check(lines: DataFrame, columns: ListingColumns = DEFAULT_COLUMNS) -> DataFrame:
     """Per-file validation before a run: header, required columns and usable records."""
-    headers = file_headers(lines)
-    records = parsed_records(lines, require_header=False)
+    headers = file_headers(lines, columns)
+    records = parsed_records(lines, require_header=False, columns=columns)
     counts = records.groupBy("file_name").agg(
         F.count(F.lit(1)).alias("records"),
         F.count_if(F.length(strip_white_space(F.col("listing_code"))) > 0).alias("usable"),

@@ -11,22 +11,26 @@ failed)`` with one row per distinct ticker:
   per URL.
 
 A failed, empty or unusable answer becomes ``'{}'`` and never fails the job.
-Callers that have side effects to avoid (repeated network calls) write the
-answers once and read them back, as ``plans.run`` does.
+
+Asking a live service costs time and quota.  ``lookup_batches`` therefore splits
+the tickers of such a provider, and callers commit each batch's answers before
+they ask for the next.  A task that fails repeats its share of one batch at most,
+and a run that was stopped goes on from the answers it has.
 """
 
 from __future__ import annotations
 
 import json
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscreen.functions.payloads import is_json_object
-from peerscreen.session import ship_module_by_value
+from peerscreen.session import materialize, ship_module_by_value
+from peerscreen.sources.versions import open_folder
 
 EMPTY_PAYLOAD = "{}"
 ANSWER_SCHEMA = "ticker string, info_json string, failed boolean"
@@ -47,9 +51,10 @@ def latest_responses(responses: DataFrame) -> DataFrame:
 
 @dataclass(frozen=True)
 class StoredAnswers:
-    """Provider backed by a table of recorded responses."""
+    """Provider backed by a table of recorded responses, which can be asked for any number of tickers at once."""
 
     responses: DataFrame
+    batch_size: int | None = None
 
     def answers(self, tickers: DataFrame) -> DataFrame:
         wanted = tickers.select("ticker").distinct()
@@ -84,11 +89,12 @@ class FunctionLookup:
 
     ``lookup`` returns a dict or JSON text, or raises; it must be importable
     or picklable by value.  ``concurrency`` is the number of tasks issuing
-    lookups at once.
+    lookups at once, ``batch_size`` the most tickers looked up between commits.
     """
 
     lookup: Callable[[str], object]
     concurrency: int = 8
+    batch_size: int | None = 500
 
     def answers(self, tickers: DataFrame) -> DataFrame:
         lookup = self.lookup
@@ -109,6 +115,32 @@ class FunctionLookup:
         return wanted.mapInPandas(fetch, ANSWER_SCHEMA)
 
 
+def lookup_batches(provider, tickers: DataFrame) -> Iterator[DataFrame]:
+    """The distinct ``tickers`` in the portions in which ``provider`` is to be asked, each of ``batch_size`` at most."""
+    wanted = tickers.select("ticker").distinct()
+    if provider.batch_size is None:
+        yield wanted
+        return
+    shares = min(provider.concurrency, provider.batch_size)
+    wanted = wanted.withColumn("share", F.pmod(F.xxhash64("ticker"), F.lit(shares)))
+    place = F.row_number().over(Window.partitionBy("share").orderBy("ticker")) - 1
+    # Stored, so that answers committed meanwhile don't change what is left to ask.
+    wanted = materialize(wanted.withColumn("batch", F.floor(place / (provider.batch_size // shares))), "wanted")
+    last = wanted.agg(F.max("batch")).first()[0]
+    for batch in range(0 if last is None else last + 1):
+        yield wanted.where(F.col("batch") == batch).select("ticker")
+
+
+def store_answers(provider, tickers: DataFrame, path: str) -> DataFrame:
+    """Answers for the distinct ``tickers``, kept at ``path``; tickers that it already holds are not asked for again."""
+    spark = tickers.sparkSession
+    open_folder(spark, path, ANSWER_SCHEMA)
+    known = spark.read.schema(ANSWER_SCHEMA).parquet(path)
+    for batch in lookup_batches(provider, tickers.join(known.select("ticker"), "ticker", "left_anti")):
+        provider.answers(batch).write.mode("append").parquet(path)
+    return spark.read.schema(ANSWER_SCHEMA).parquet(path)
+
+
 @dataclass(frozen=True)
 class UrlLookup:
     """A lookup function that reads one ticker's payload from a URL.
