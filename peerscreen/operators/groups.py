@@ -43,7 +43,8 @@ def _counted_by_range(values: DataFrame, keys: tuple[str, ...]) -> tuple[DataFra
     The second table has one row per group and task: ``held`` values there,
     ``offset`` smaller ones in earlier tasks, and ``n`` in the whole group.
     """
-    counted = values.groupBy(*keys, "value").agg(F.count("*").alias("copies"))
+    copies = F.sum("copies") if "copies" in values.columns else F.count("*")
+    counted = values.groupBy(*keys, "value").agg(copies.alias("copies"))
     counted = counted.repartitionByRange(*keys, "value").withColumn("pid", F.spark_partition_id())
     # Written once, so every later read sees the same tasks' shares.
     counted = materialize(counted, "value-counts")
@@ -69,8 +70,8 @@ def _join_pieces(counted: DataFrame, pieces: DataFrame, keys: tuple[str, ...]) -
 def exact_medians(values: DataFrame, keys: tuple[str, ...] = ("metric", "industry")) -> DataFrame:
     """Exact median of ``value`` per group: the mean of the two middle values for even counts.
 
-    ``values`` holds the group keys and a non-null ``value``.  Equal values are
-    counted first, so a frequent value is one row, and the different ones are
+    ``values`` holds the group keys and a non-null ``value``, and may say in
+    ``copies`` how often each row counts.  Equal values are counted first, so a frequent value is one row, and the different ones are
     spread by range, so no task holds more than its share of a group.
     """
     counted, pieces = _counted_by_range(values, keys)
@@ -94,14 +95,8 @@ def values_below(values: DataFrame, keys: tuple[str, ...] = ("metric", "industry
     return _join_pieces(counted, pieces, keys).select(*keys, "value", below.alias("below"), "n")
 
 
-def _profile_frame(metrics: DataFrame, medians: DataFrame, names: tuple[str, ...]) -> DataFrame:
-    stats = metrics.groupBy("industry").agg(
-        *[
-            agg
-            for m in names
-            for agg in (F.avg(m).alias(f"avg_{m}"), F.count(m).alias(f"n_{m}"))
-        ]
-    )
+def _profile_frame(stats: DataFrame, medians: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    """Means and counts per industry beside its medians."""
     wide = medians.groupBy("industry").pivot("metric", list(names)).agg(F.first("median"))
     joined = stats.join(wide, _same_group(stats, wide, ("industry",)), "left")
     cols = [stats["industry"]]
@@ -114,10 +109,45 @@ def _profile_frame(metrics: DataFrame, medians: DataFrame, names: tuple[str, ...
     return joined.select(*cols).orderBy(F.asc_nulls_last("industry"))
 
 
+def _means_and_counts(metrics: DataFrame, names: tuple[str, ...]) -> DataFrame:
+    return metrics.groupBy("industry").agg(
+        *[agg for m in names for agg in (F.avg(m).alias(f"avg_{m}"), F.count(m).alias(f"n_{m}"))]
+    )
+
+
 def industry_profile(metrics: DataFrame, names: tuple[str, ...] = METRICS) -> DataFrame:
     """Mean, exact median and non-null count of every metric per industry, null industry included."""
     medians = exact_medians(_long_values(metrics, names))
-    return _profile_frame(metrics, medians, names)
+    return _profile_frame(_means_and_counts(metrics, names), medians, names)
+
+
+# Stands for a metrics row as such among the counted values, so that an industry without any value is counted too.
+ROWS = "rows"
+
+
+def value_counts(metrics: DataFrame, names: tuple[str, ...] = METRICS) -> DataFrame:
+    """(industry, metric, value, copies): how often each value occurs.  Subtracting such counts takes rows out again."""
+    values = _long_values(metrics.withColumn(ROWS, F.lit(0.0)), (*names, ROWS))
+    return values.groupBy("industry", "metric", "value").agg(F.count("*").alias("copies"))
+
+
+def profile_from_counts(counts: DataFrame, names: tuple[str, ...] = METRICS) -> DataFrame:
+    """The industry profile of the metrics rows whose ``value_counts`` are given."""
+
+    def total(metric: str, amount: Column) -> Column:
+        return F.coalesce(F.sum(F.when(F.col("metric") == metric, amount)), F.lit(0))
+
+    stats = counts.groupBy("industry").agg(
+        *[
+            agg
+            for m in names
+            for agg in (
+                F.try_divide(total(m, F.col("value") * F.col("copies")), total(m, F.col("copies"))).alias(f"avg_{m}"),
+                total(m, F.col("copies")).alias(f"n_{m}"),
+            )
+        ]
+    )
+    return _profile_frame(stats, exact_medians(counts.where(F.col("metric") != ROWS)), names)
 
 
 def industry_profile_approx(
@@ -129,7 +159,7 @@ def industry_profile_approx(
         .groupBy("metric", "industry")
         .agg(F.percentile_approx("value", 0.5, accuracy).alias("median"))
     )
-    return _profile_frame(metrics, medians, names)
+    return _profile_frame(_means_and_counts(metrics, names), medians, names)
 
 
 def industry_means(metrics: DataFrame, names: tuple[str, ...] = METRICS, within: tuple[str, ...] = ()) -> DataFrame:
