@@ -40,10 +40,11 @@ def materialize(df: DataFrame, purpose: str) -> DataFrame:
 
     Later steps then read stored rows: the lineage is cut, a lost executor
     recomputes nothing upstream, and plans that reuse the table stay small.
+    It is read a few times at most, so it is compressed for size.
     """
     spark = df.sparkSession
     path = new_work_folder(spark, purpose)
-    df.write.mode("errorifexists").parquet(path)
+    df.write.mode("errorifexists").option("compression", "zstd").parquet(path)
     return spark.read.parquet(path)
 
 
