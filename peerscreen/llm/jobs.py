@@ -8,6 +8,7 @@ from __future__ import annotations
 
 import os
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -29,6 +30,9 @@ from peerscreen.session import materialize, read_table
 # A text is taken for good at this score or more.
 GOOD_SCORE = 0.3
 
+# Where a document stands in the mix of sources.
+MIX_POSITION = "mix_position"
+
 URL_RULES_SQL = """
 SELECT * FROM VALUES
   ('net', '/', 'block'),
@@ -168,47 +172,67 @@ def benchmark_leaks(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
-def _with_row_keys(docs: DataFrame) -> DataFrame:
-    """``docs``, stored with a ``row_key`` of its own for every row, in the order of doc_id; rows without one come last."""
-    ordered = docs.orderBy(F.asc_nulls_last("doc_id"), F.xxhash64("text"))
-    return materialize(ordered.withColumn("row_key", F.monotonically_increasing_id()), "rows")
+def _with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """``docs`` with a number for every row that stays the same whenever it is read, and that column's name.
+
+    The number is a 64-bit hash of the row's place in its file, so nothing is
+    sorted or stored for it.  Among 10^9 rows two agree once in 40 runs.
+    """
+    key = "row_key"
+    while key in map(str.lower, docs.columns):
+        key += "_"
+    place = F.xxhash64("_metadata.file_path", "_metadata.row_index").alias(key)
+    try:
+        return docs.select("*", place), key
+    except AnalysisException:  # the rows don't come straight from files
+        return materialize(docs, "rows").select("*", place), key
+
 
+def _of_rows(rows: DataFrame, key: str) -> DataFrame:
+    """What operators read of the rows, with their keys as doc_id, so that they decide on each row."""
+    return rows.select(F.col(key).alias("doc_id"), "text", "source")
 
-def _by_row_key(rows: DataFrame) -> DataFrame:
-    """The rows with their keys as doc_id, so that an operator decides on each row."""
-    return rows.withColumn("doc_id", F.col("row_key")).drop("row_key")
+
+def _without(rows: DataFrame, key: str, dropped: DataFrame) -> DataFrame:
+    """``rows`` without those whose keys are in ``dropped``, a narrow table that is stored first so that its size is known."""
+    return rows.join(materialize(dropped, "dropped-rows"), key, "left_anti").drop(key)
 
 
 def keep_good_texts(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """``docs`` without the documents that the quality model takes for bad."""
-    rows = _with_row_keys(docs)
-    scored = classify_quality(rows, read_table(spark, folder, "labels"), key="row_key")
-    return rows.join(scored.filter(F.col("score") < GOOD_SCORE), "row_key", "left_anti").select(docs.columns)
+    rows, key = _with_row_keys(docs)
+    scored = classify_quality(rows.select("doc_id", "text", key), read_table(spark, folder, "labels"), key=key)
+    return _without(rows, key, scored.filter(F.col("score") < GOOD_SCORE).select(key))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document of each equal text."""
-    rows = _with_row_keys(docs)
-    copies = exact_duplicates(_by_row_key(rows)).filter("doc_id <> keep_id").select(F.col("doc_id").alias("row_key"))
-    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
+    """``docs`` with one row of each equal text."""
+    rows, key = _with_row_keys(docs)
+    copies = exact_duplicates(_of_rows(rows, key)).filter("doc_id <> keep_id")
+    return _without(rows, key, copies.select(F.col("doc_id").alias(key)))
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` with one document of each group of near duplicates."""
-    rows = _with_row_keys(docs)
-    found = near_duplicates(_by_row_key(rows), words=5, threshold=0.75)
-    copies = found.filter("doc_id <> component_id").select(F.col("doc_id").alias("row_key"))
-    return rows.join(copies, "row_key", "left_anti").select(docs.columns)
+    """``docs`` with one row of each group of near duplicates."""
+    rows, key = _with_row_keys(docs)
+    copies = near_duplicates(_of_rows(rows, key), words=5, threshold=0.75).filter("doc_id <> component_id")
+    return _without(rows, key, copies.select(F.col("doc_id").alias(key)))
 
 
 def mix_document_sources(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """``docs`` in mixed order, those of small sources up to twice."""
-    rows = _with_row_keys(docs)
-    mixed = mix_sources(_by_row_key(rows), max_passes=2.0).select(F.col("doc_id").alias("row_key"), F.col("progress").alias("mixed_at"))
-    return rows.join(mixed, "row_key").orderBy("mixed_at", "row_key").select(docs.columns)
+    """``docs`` in mixed order, those of small sources up to twice.
+
+    The column ``mix_position``, from 0 to 1, keeps the order in later steps; a
+    column of that name is replaced.
+    """
+    rows, key = _with_row_keys(docs.drop(MIX_POSITION))
+    mixed = mix_sources(_of_rows(rows, key), max_passes=2.0).select(F.col("doc_id").alias(key), F.col("progress").alias(MIX_POSITION))
+    return rows.join(materialize(mixed, "mix"), key).orderBy(MIX_POSITION, key).drop(key)
 
 
 def encode_documents(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
-    """(doc_id, ids, text): token ids of every document, and the text they decode to."""
+    """(doc_id, ids, text), and ``mix_position`` where there is one: token ids of every document, and the text they decode to."""
     tokenizer = bpe.load_tokenizer(tokenizer_path())
-    return bpe.decode_ids(bpe.encode_texts(docs, tokenizer), tokenizer)
+    names = [c for c in ("doc_id", MIX_POSITION) if c in docs.columns]
+    named = docs.select(F.struct(*names).alias("doc_id"), "text")
+    return bpe.decode_ids(bpe.encode_texts(named, tokenizer), tokenizer).select("doc_id.*", "ids", "text")

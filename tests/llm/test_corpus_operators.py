@@ -20,6 +20,7 @@ from peerscreen.llm.source_mix import mix_sources
 from peerscreen.llm.suffix_model import score_texts
 from peerscreen.llm.text import ASCII_LOWER
 from peerscreen.llm.url_rules import judge_urls
+from peerscreen.session import materialize
 
 SCHEMA = "doc_id long, text string, lang string, source string, keep_id string, score string"
 
@@ -265,6 +266,19 @@ def test_stages_keep_one_row_of_repeated_and_missing_ids(spark):
     assert sorted(((r.doc_id, r.text) for r in mixed.collect()), key=str) == sorted(texts, key=str)
 
 
+def test_pipeline_keeps_order_and_columns(spark):
+    # Made-up documents with columns named as the stages' own, read back from files between the stages.
+    texts = [f"{w} " * 3 + f"number {i} of many plain texts" for i, w in enumerate(["red", "green", "blue"] * 20)]
+    rows = spark.createDataFrame([(i, t, "en", "big" if i % 6 else "small", "mine", 5.0) for i, t in enumerate(texts)], "doc_id long, text string, lang string, source string, row_key string, mix_position double")
+    for docs in (rows, rows.limit(0)):
+        for stage in (jobs.drop_exact_copies, jobs.drop_near_copies, jobs.mix_document_sources):
+            docs = materialize(stage(spark, docs, ""), "stage")
+            assert docs.columns == rows.columns and docs.filter("row_key <> 'mine'").isEmpty()
+        encoded = jobs.encode_documents(spark, docs, "").collect()
+        assert sorted((r.mix_position, r.doc_id) for r in encoded) == sorted((r.mix_position, r.doc_id) for r in docs.collect())
+        assert all(0 <= r.mix_position <= 1 for r in encoded)
+
+
 def test_url_rules(spark):
     rules = [("net", "/", "block"), ("example.net", "/en/", "allow"), ("org", "/fr/x", "block")]
     urls = {
