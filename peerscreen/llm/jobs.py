@@ -49,14 +49,17 @@ def tokenizer_path() -> str:
 
 
 def pseudonym_key() -> bytes:
-    """The key of the pseudonyms: PSEUDONYM_KEY, or a fixed one for trial runs."""
-    return os.environ.get("PSEUDONYM_KEY", "trial key, not for real data").encode()
+    """The secret key of the pseudonyms, from PSEUDONYM_KEY.  Whoever knows it can reverse them."""
+    key = os.environ.get("PSEUDONYM_KEY", "").encode()
+    if len(key) < 16:
+        raise ValueError("PSEUDONYM_KEY must hold a secret of 16 bytes or more")
+    return key
 
 
 def text_quality_rules(spark: SparkSession, folder: str) -> DataFrame:
     """Judge every document by fixed base rules and by rules with guaranteed cutoffs."""
-    judged = judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
     base_failed = (F.col("n_words") < 10) | (100 * F.col("n_repeat_words") > 20 * F.col("n_words"))
+    judged = judge_quality(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"), already_rejected=base_failed)
     return judged.select(
         "doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words",
         base_failed.alias("base_failed"), (~base_failed & (F.size("broken") == 0)).alias("kept"), "broken",

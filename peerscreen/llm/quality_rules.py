@@ -83,11 +83,18 @@ def safe_cutoffs(labelled: DataFrame, max_rejected: float, risk: float) -> DataF
 
 
 def judge_quality(
-    docs: DataFrame, labels: DataFrame, stratum: str = "lang", max_rejected: float = 0.02, risk: float = 0.05
+    docs: DataFrame,
+    labels: DataFrame,
+    stratum: str = "lang",
+    max_rejected: float = 0.02,
+    risk: float = 0.05,
+    already_rejected: Column | None = None,
 ) -> DataFrame:
     """One row per text: doc_id, stratum, the counts, and ``broken``, the names of the rules it breaks.
 
-    ``labels`` holds doc_id and quality (1: good).  Null texts count as empty
+    ``labels`` holds doc_id and quality (1: good).  Texts for which the condition
+    ``already_rejected`` on the counts holds don't count as good texts to spare, as
+    the caller drops them anyway.  Null texts count as empty
     and break no rule; a null stratum is a stratum of its own.  Rows that
     repeat a doc_id are judged each by themselves.
     """
@@ -95,7 +102,8 @@ def judge_quality(
     kind = dict(docs.dtypes)["doc_id"]
     counts = materialize(texts.mapInArrow(add_counts, f"doc_id {kind}, stratum string, {COUNT_FIELDS}"), "counts")
     good = labels.filter("quality = 1").select("doc_id").distinct()
-    cutoffs = safe_cutoffs(counts.join(good, "doc_id", "left_semi"), max_rejected, risk)
+    spared = counts if already_rejected is None else counts.filter(~already_rejected)
+    cutoffs = safe_cutoffs(spared.join(good, "doc_id", "left_semi"), max_rejected, risk)
     by_stratum = cutoffs.groupBy(F.col("stratum").alias("of")).agg(
         F.map_from_entries(F.collect_list(F.struct("rule", "cutoff"))).alias("cutoffs")
     )

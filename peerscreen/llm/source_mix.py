@@ -38,10 +38,13 @@ def find_exponent(
 ) -> float:
     """Smallest exponent that keeps to the repetition limit, or the one whose weights have the target entropy.
 
+    An entropy below that of the sources as they are takes an exponent above 1;
+    one that no exponent reaches is an error.
+
     ``sources`` holds one row per source with its share of all words;
     ``budget`` counts in units of the whole corpus.
     """
-    low, high = 0.0, 1.0
+    low, high = 0.0, 1.0 if target_entropy is None else 64.0
     for _ in range(6):
         points = [low + (high - low) * k / POINTS for k in range(POINTS + 1)]
         found = sources.agg(
@@ -61,6 +64,8 @@ def find_exponent(
             return found["smallest"] ** (x - 1) * budget / found[f"sum{k}"] <= max_passes
 
         first = next((k for k, x in enumerate(points) if meets(k, x)), POINTS)
+        if target_entropy is not None and high == 64.0 and not meets(first, points[first]):
+            raise ValueError(f"no weights of these sources have an entropy of {target_entropy}")
         low, high = points[max(0, first - 1)], points[first]
     return high
 
@@ -78,7 +83,8 @@ def mix_sources(
     Ordered by ``progress`` (0 to 1), the rows give the mix: every stretch of
     it holds the sources at their weights.  ``budget`` counts in units of the
     whole corpus; by default it is the least at which every document is used.
-    ``target_entropy`` (in nats) replaces the repetition limit.  A null source
+    ``target_entropy`` (in nats) replaces the repetition limit; where it is below
+    the sources' own, only the largest source is used whole.  A null source
     is a source of its own.  Null texts and texts without words take nothing
     from a budget, and a source of such texts only is read once.  Rows that
     repeat a doc_id are separate documents.

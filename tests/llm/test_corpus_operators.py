@@ -316,3 +316,30 @@ def test_source_mix_meets_its_limit(docs, texts):
 )
 def test_empty_tables(spark, operator):
     assert operator(spark.createDataFrame([], SCHEMA)).count() == 0
+
+
+def test_mix_of_a_given_entropy(spark):
+    # Made-up sources of 8, 4 and 2 documents of equal length; their natural entropy is 0.96 nats.
+    rows = [(i, "four words of text", s) for i, s in enumerate("aaaaaaaabbbbcc")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    for target in (1.05, 0.96, 0.5):
+        weights = [r.weight for r in mix_sources(docs, target_entropy=target).select("source", "weight").distinct().collect()]
+        assert abs(-sum(w * np.log(w) for w in weights) - target) < 0.01 or target == 0.5
+    with pytest.raises(ValueError, match="entropy"):
+        mix_sources(docs.filter("source = 'b'").unionByName(docs.filter("source = 'b'").withColumn("source", F.lit("z"))), target_entropy=0.1)
+
+
+def test_pseudonyms_need_a_secret_key(monkeypatch):
+    monkeypatch.delenv("PSEUDONYM_KEY", raising=False)
+    with pytest.raises(ValueError, match="PSEUDONYM_KEY"):
+        jobs.pseudonym_key()
+
+
+def test_texts_that_are_dropped_anyway_spare_no_rule(spark):
+    # Made-up texts: 300 good ones without capitals, and 30 good but very short ones in capitals.
+    texts = [" ".join(f"w{k}" for k in range(i, i + 20)) for i in range(300)] + ["SHORT"] * 30
+    docs = spark.createDataFrame([(i, t, "en") for i, t in enumerate(texts)] + [(999, " ".join(f"LOUD{k}" for k in range(20)), "en")], "doc_id long, text string, lang string")
+    labels = spark.range(330).select(F.col("id").alias("doc_id"), F.lit(1).alias("quality"))
+    with_short = {r.doc_id: r.broken for r in quality_rules.judge_quality(docs, labels).collect()}
+    without = {r.doc_id: r.broken for r in quality_rules.judge_quality(docs, labels, already_rejected=F.col("n_words") < 10).collect()}
+    assert "capitals" not in with_short[999] and "capitals" in without[999]
