@@ -50,6 +50,9 @@ from peerscreen.sources.sinks import write_csv_report, write_partitioned_reports
 from peerscreen.sources.snapshot import CACHE_COLUMNS, scan_snapshot, snapshot_misses
 from peerscreen.sources.versions import Versions, open_folder
 
+# Fetches that may come after a compacted snapshot before it is compacted again.
+COMPACT_AFTER = 8
+
 # Report writes of one run that may have Spark jobs running at the same time.
 REPORT_THREADS = 4
 
@@ -84,7 +87,13 @@ RUN_LOG_SCHEMA = T.StructType(
 
 @dataclass
 class PayloadStore:
-    """The payload cache: base tables, or the version that replaced them, plus a folder of new fetches."""
+    """The payload cache: base tables, or the version that replaced them, plus a folder of new fetches.
+
+    Beside this history the store keeps a compacted snapshot, one row per
+    ticker, and the ids of the fetches it has taken in.  Runs read the snapshot
+    and later fetches only, so their cost follows the number of tickers and not
+    the length of the history.  A store has one writer at a time.
+    """
 
     spark: SparkSession
     base: list[DataFrame]
@@ -113,6 +122,45 @@ class PayloadStore:
         base = [self._read(f"{self.versions.folder(version)}/rows")] if version else [b.select(*CACHE_COLUMNS) for b in self.base]
         return reduce(DataFrame.unionByName, [*base, self._read(self._fetches(version))])
 
+    def _compacted(self) -> Versions:
+        # It belongs to the fetches beside it, so a replaced cache begins without one.
+        return Versions(self.spark, f"{self._fetches(self.versions.newest())}/_compacted")
+
+    def _fetched(self) -> DataFrame:
+        """Appended rows with the id of their fetch."""
+        schema = T.StructType([*CACHE_SCHEMA.fields, T.StructField("fetch_id", T.StringType())])
+        return self.spark.read.schema(schema).parquet(self._fetches(self.versions.newest()))
+
+    def _not_compacted(self, folder: str) -> DataFrame:
+        """Rows of the fetches that the snapshot in ``folder`` lacks.  Files of the others are not read."""
+        taken = [r.fetch_id for r in self.spark.read.parquet(f"{folder}/taken").collect()]
+        return self._fetched().where(~F.col("fetch_id").isin(taken))
+
+    def newest_rows(self) -> DataFrame:
+        """Stored rows with the newest of every ticker among them: the snapshot and what was fetched since."""
+        compacted = self._compacted()
+        version = compacted.newest()
+        if version is None:
+            return self.rows()
+        folder = compacted.folder(version)
+        return self._read(f"{folder}/rows").unionByName(self._not_compacted(folder).select(*CACHE_COLUMNS))
+
+    def compact(self) -> None:
+        """Take all fetches into the compacted snapshot.  A stop partway leaves the old one in use."""
+        compacted = self._compacted()
+        taken = materialize(self._fetched().select("fetch_id").distinct(), "taken-fetches")
+        version = compacted.write(scan_snapshot(self.newest_rows()).select(*CACHE_COLUMNS))
+        taken.coalesce(1).write.mode("errorifexists").parquet(f"{compacted.folder(version)}/taken")
+        compacted.commit(version)
+
+    def _compact_when_due(self) -> None:
+        """Compact a store that is used again, and then after every few fetches."""
+        compacted = self._compacted()
+        version = compacted.newest()
+        waiting = self._fetched() if version is None else self._not_compacted(compacted.folder(version))
+        if waiting.select("fetch_id").distinct().count() >= (1 if version is None else COMPACT_AFTER):
+            self.compact()
+
     def refresh(self, listing: DataFrame, provider, now: dt.datetime) -> DataFrame:
         """Append a fetched payload for every listed ticker not yet stored; return the appended rows.
 
@@ -121,10 +169,11 @@ class PayloadStore:
         stopped partway keeps what it fetched and a rerun looks up only the
         tickers still missing.
         """
+        self._compact_when_due()
         fetch_id = f"{now:%Y%m%dT%H%M%S%f}_{uuid.uuid4().hex[:8]}"
         path = f"{self._fetches(self.versions.newest())}/fetch_id={fetch_id}"
         open_folder(self.spark, path, CACHE_SCHEMA)
-        for batch in lookup_batches(provider, materialize(snapshot_misses(listing, self.rows()), "misses")):
+        for batch in lookup_batches(provider, materialize(snapshot_misses(listing, self.newest_rows()), "misses")):
             answers = provider.answers(batch)
             new_rows = answers.select("ticker", "info_json", F.lit(now).cast("timestamp").alias("fetched_at"))
             new_rows.write.mode("append").parquet(path)
@@ -251,7 +300,7 @@ def screening_run(
             if store is None:
                 raise ValueError("the cache is enabled but no payload store was given")
             fetched = store.refresh(listing, provider, start)
-            metrics = build_metrics(listing, scan_snapshot(store.rows()), settings.sanitized)
+            metrics = build_metrics(listing, scan_snapshot(store.newest_rows()), settings.sanitized)
         else:
             fetched = store_answers(provider, listing, f"{run_dir}/_answers")
             metrics = build_metrics_from_payloads(listing, fetched, settings.sanitized)

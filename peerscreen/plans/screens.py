@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscreen.operators.groups import industry_means, score_against_industry
-from peerscreen.operators.ranking import top_m_per_industry, top_n_overall
+from peerscreen.operators.ranking import TIE_BREAK, top_m_per_industry, top_n_overall
 
 OVERALL = "overall"
 PER_INDUSTRY = "per_industry"
@@ -214,7 +214,7 @@ class ScreenRunner:
             rows = self._scored[base]
         else:
             rows = self.metrics
-        return rows.where(screen.eligible())
+        return rows.where(screen.eligible() & F.col(screen.metric).isNotNull())
 
     def select(self, screen: Screen, mode: str, limit: int) -> DataFrame:
         """One mode's picks in long format."""
@@ -242,14 +242,15 @@ class ScreenRunner:
         )
 
     def run(self, specs: list[ScreenSpec]) -> DataFrame:
-        """All enabled modes stacked, with ``spec_pos`` and ``mode_pos`` kept for ordering."""
-        parts = [
-            self.select(SCREENS[spec.name], mode, limit).select(
-                "*", F.lit(spec.spec_pos).alias("spec_pos"), F.lit(MODES.index(mode)).alias("mode_pos")
-            )
-            for spec, mode, limit in enabled_modes(specs)
-        ]
-        if not parts:
+        """All enabled modes stacked, with ``spec_pos`` and ``mode_pos`` kept for ordering.
+
+        The metrics are ranked in one pass: a row enters the ranking of each
+        mode that may pick it, and every task keeps only the best of each
+        mode and industry before rows are exchanged.
+        """
+        # Rankings of the whole market come first, so a ranking's number tells whether industries compete apart.
+        modes = sorted(enabled_modes(specs), key=lambda m: MODES.index(m[1]))
+        if not modes:
             schema = ", ".join(
                 f"{c} {t}"
                 for c, t in zip(
@@ -259,10 +260,59 @@ class ScreenRunner:
             )
             own = "".join(f"{c} {t}, " for c, t in self.metrics.select(*self.within).dtypes)
             return self.metrics.sparkSession.createDataFrame([], own + schema)
-        stacked = parts[0]
-        for p in parts[1:]:
-            stacked = stacked.unionByName(p)
-        return stacked
+        rows = self.metrics.join(self.means(), [*self.within, "industry"], "left")
+        for screen in {SCREENS[spec.name] for spec, _, _ in modes if SCREENS[spec.name].relative}:
+            ratio = F.try_divide(F.col(screen.base_metric), F.col(f"avg_{screen.base_metric}"))
+            rows = rows.withColumn(screen.metric, F.when(F.abs(ratio) < F.lit(float("inf")), ratio))
+        entries = F.array_compact(F.array(*[_entry(at, SCREENS[spec.name], mode) for at, (spec, mode, _) in enumerate(modes, 1)]))
+        rows = rows.select(*self.within, "ticker", "industry", "company_name", "listing_code", "file_name", "line_no", F.explode(entries).alias("e"))
+        rows = rows.select("*", "e.*").drop("e")
+        market_wide = sum(mode == OVERALL for _, mode, _ in modes)
+        peers = F.when(F.col("ranking") > market_wide, F.col("industry"))
+        order = Window.partitionBy(*self.within, "ranking", peers).orderBy("standing", *TIE_BREAK)
+        best = rows.withColumn("rank", F.row_number().over(order).cast("long")).where(F.col("rank") <= F.lit(max(top for _, _, top in modes)))
+        about = F.array(*[_about(SCREENS[spec.name], spec.spec_pos, mode, top) for spec, mode, top in modes])
+        picked = best.withColumn("of", F.element_at(about, F.col("ranking"))).where(F.col("rank") <= F.col("of.top"))
+        return picked.select(
+            *self.within,
+            "ticker",
+            "industry",
+            "of.strategy",
+            "of.mode",
+            "rank",
+            "of.metric_name",
+            (F.col("standing") * F.col("of.direction")).alias("metric_value"),
+            "industry_avg",
+            "company_name",
+            "listing_code",
+            "of.spec_pos",
+            "of.mode_pos",
+        )
+
+
+def _entry(ranking: int, screen: Screen, mode: str) -> Column:
+    """How a row stands in a ranking, the lower the better, or null if it may not be picked."""
+    value = F.col(screen.metric)
+    may = screen.eligible() & value.isNotNull()
+    average = F.lit(None).cast("double")
+    if mode == PER_INDUSTRY:
+        may &= F.col("industry").isNotNull()
+        average = F.col(f"avg_{screen.avg_metric}")
+    standing = value if screen.ascending else -value
+    return F.when(may, F.struct(F.lit(ranking).alias("ranking"), standing.alias("standing"), average.alias("industry_avg")))
+
+
+def _about(screen: Screen, spec_pos: int, mode: str, top: int) -> Column:
+    """What all picks of a ranking have in common."""
+    return F.struct(
+        F.lit(screen.name).alias("strategy"),
+        F.lit(mode).alias("mode"),
+        F.lit(screen.metric).alias("metric_name"),
+        F.lit(1.0 if screen.ascending else -1.0).alias("direction"),
+        F.lit(top).alias("top"),
+        F.lit(spec_pos).alias("spec_pos"),
+        F.lit(MODES.index(mode)).alias("mode_pos"),
+    )
 
 
 def stacking_order() -> list[Column]:

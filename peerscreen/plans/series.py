@@ -22,9 +22,9 @@ def run_series(
     store, log = PayloadStore(spark, [], f"{work}/payload_store"), RunLog(spark, [], f"{work}/run_log")
     rows = []
     for run, lines in enumerate(arrivals, 1):
-        hits = snapshot_hits(conform_listing(lines, settings.columns), store.rows()).count()
+        hits = snapshot_hits(conform_listing(lines, settings.columns), store.newest_rows()).count()
         result = screening_run(spark, lines, specs, provider, f"{work}/runs", log, store, settings)
         record = result.record.first()
-        cached = store.rows().agg(F.count_distinct("ticker")).first()[0]
+        cached = store.newest_rows().agg(F.count_distinct("ticker")).first()[0]
         rows.append((run, record.tickers_loaded, hits, result.fetched.count(), record.selected_rows, cached))
     return spark.createDataFrame(rows, "run long, tickers_loaded long, hits long, lookups long, selected_rows long, cached_tickers long")

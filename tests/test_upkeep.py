@@ -77,6 +77,31 @@ def test_a_stopped_replacement_leaves_the_old_cache(spark):
     assert store.rows().count() == 1
 
 
+def test_a_compacted_store_answers_like_its_history(spark, monkeypatch):
+    monkeypatch.setattr("peerscreen.plans.run.COMPACT_AFTER", 2)
+    store = made_up_store(spark)
+    provider = FunctionLookup(lambda t: {"name": t}, concurrency=2, batch_size=10)
+
+    def check():
+        assert scan_snapshot(store.newest_rows()).exceptAll(scan_snapshot(store.rows())).count() == 0
+        assert store.newest_rows().select("ticker").distinct().count() == store.rows().select("ticker").distinct().count()
+
+    read = []
+    for run in range(5):
+        assert store.refresh(listed(spark, "FRESH", "OLD", f"NEW{run}"), provider, NOW).count() == 1
+        check()
+        read.append(len(store.newest_rows().where("ticker is not null").collect()))
+    # Few rows beyond one for each ticker are read, however many runs came before.
+    tickers = store.rows().select("ticker").distinct().count()
+    assert read[-1] == tickers < store.rows().count()
+    # A stop before the commit changes nothing, and a replaced cache starts without a snapshot.
+    store._compacted().write(store.rows().limit(1))
+    check()
+    store.replace(store.rows().where("ticker <> 'OLD'"))
+    check()
+    assert store.refresh(listed(spark, "OLD"), provider, NOW).count() == 1
+
+
 def test_thinned_history_keeps_current_and_month_end_payloads(spark, odd):
     cache = read_table(spark, odd, "payload_cache")
     thin = last_of_each_month(cache)
