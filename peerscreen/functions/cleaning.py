@@ -66,6 +66,11 @@ def finite_double(raw: Column) -> Column:
     return F.when(F.abs(value) < F.lit(float("inf")), value)
 
 
+def is_bare_non_finite(raw: Column) -> Column:
+    """True when a payload value read as text was a number that is NaN or infinite, not a string."""
+    return raw.rlike(_BARE_NON_FINITE_TOKEN)
+
+
 def is_non_finite_value(raw: Column) -> Column:
     """True when a payload value read as text is NaN or infinite.
 
@@ -73,7 +78,7 @@ def is_non_finite_value(raw: Column) -> Column:
     large for a double, as well as strings that spell NaN or infinity in any
     case with padding.
     """
-    return raw.rlike(_BARE_NON_FINITE_TOKEN) | raw.rlike(_NON_FINITE_WORD_PATTERN)
+    return is_bare_non_finite(raw) | raw.rlike(_NON_FINITE_WORD_PATTERN)
 
 
 def sanitized_value(raw: Column) -> Column:

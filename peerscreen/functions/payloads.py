@@ -16,7 +16,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from peerscreen.functions.cleaning import NON_FINITE_WORDS
+from peerscreen.functions.cleaning import NON_FINITE_WORDS, is_bare_non_finite
 from peerscreen.session import ship_module_by_value
 
 # Provider keys the metrics read, in fallback order per metric.
@@ -56,6 +56,19 @@ def top_level_map(text: Column) -> Column:
     return F.from_json(text, _TOP_LEVEL_MAP, JSON_OPTIONS)
 
 
+def text_value(text: Column, key: str) -> Column:
+    """The value of a top-level key if it is a JSON string; null for other types and where the key is missing."""
+    raw = top_level_map(text)[key]
+
+    def read_as(kind: T.DataType) -> Column:
+        return F.from_json(text, T.StructType([T.StructField(key, kind)]), JSON_OPTIONS)[key]
+
+    # Read as text, a string may look like a value of another type, which only that type's reader tells apart.
+    number = F.coalesce(F.abs(read_as(T.DoubleType())) < F.lit(float("inf")), F.lit(False)) | is_bare_non_finite(raw)
+    other = number | read_as(T.BooleanType()).isNotNull() | read_as(_TOP_LEVEL_MAP).isNotNull() | read_as(T.ArrayType(T.StringType())).isNotNull()
+    return F.when(~raw.rlike(r'^(?:[-0-9\[{"]|true$|false$)') | ~other, raw)
+
+
 def _is_one_value(text: Column) -> Column:
     """True when the text is one JSON value and nothing more."""
     # Wrapped, anything after the value breaks the list, its only member or that member's only key.

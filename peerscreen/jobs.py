@@ -14,8 +14,8 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from peerscreen.operators import groups, history, metrics, reports
-from peerscreen.plans import backfill, runs_summary, screens, upkeep
+from peerscreen.operators import groups, history, metrics, peers, reports
+from peerscreen.plans import backfill, gaps, runs_summary, screens, upkeep
 from peerscreen.plans.run import PayloadStore, RunLog, RunSettings
 from peerscreen.plans.run import screening_run as _screening_run
 from peerscreen.session import materialize, new_work_folder, read_table
@@ -90,6 +90,11 @@ def repeated_listing_tickers(spark: SparkSession, folder: str) -> DataFrame:
     return listing.repeated_listing_tickers(_listing(spark, folder))
 
 
+def industry_completion(spark: SparkSession, folder: str) -> DataFrame:
+    """The listing with missing industries filled in from the companies' sectors."""
+    return peers.complete_industries(_listing(spark, folder), snapshot.scan_snapshot(_cache(spark, folder)))
+
+
 # Payload cache
 
 
@@ -209,6 +214,11 @@ def metrics_history(spark: SparkSession, folder: str) -> DataFrame:
     return history.metrics_history(_cache(spark, folder))
 
 
+def pe_against_history(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's P/E beside its own past, to tell a stock that became cheap from one that always was."""
+    return history.pe_against_history(_listing(spark, folder), _cache(spark, folder))
+
+
 # Industry statistics
 
 
@@ -247,6 +257,11 @@ def industry_standing(spark: SparkSession, folder: str) -> DataFrame:
     return groups.industry_standing(_metrics(spark, folder))
 
 
+def peer_valuation(spark: SparkSession, folder: str) -> DataFrame:
+    """Each company's P/E against the ten companies of its industry closest to it in size."""
+    return peers.peer_valuation(_metrics(spark, folder))
+
+
 # Screens
 
 
@@ -310,6 +325,22 @@ def selection_changes(spark: SparkSession, folder: str) -> DataFrame:
     return backfill.selection_changes(_backfilled(spark, folder), history.fetch_months(_cache(spark, folder)))
 
 
+def screen_returns(spark: SparkSession, folder: str) -> DataFrame:
+    """How each month's picks have done since, beside the whole listed market."""
+    growth = history.growth_since(_listing(spark, folder), _cache(spark, folder))
+    return backfill.screen_returns(_backfilled(spark, folder), growth)
+
+
+def unscreened_companies(spark: SparkSession, folder: str) -> DataFrame:
+    """Listed companies that no configured screen could consider after a refresh of the cache, and why."""
+    specs = screens.load_specs(_specs(spark, folder))
+    store, listed = _upkeep(spark, folder, None), _listing(spark, folder)
+    store.refresh(listed, provider.StoredAnswers(_responses(spark, folder)), dt.datetime.now(dt.timezone.utc))
+    cache = materialize(snapshot.scan_snapshot(store.newest_rows()).select(*snapshot.CACHE_COLUMNS), "current-payloads")
+    table = materialize(metrics.build_metrics(listed, snapshot.scan_snapshot(cache)), "metrics")
+    return gaps.unscreened_companies(table, cache, specs)
+
+
 def screen_eligibility(spark: SparkSession, folder: str) -> DataFrame:
     """Rows passing each configured screen's filter, per industry."""
     specs = screens.load_specs(_specs(spark, folder))

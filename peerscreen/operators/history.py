@@ -6,12 +6,16 @@ spread a ticker that was fetched very often over its days or months.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from peerscreen.functions.payloads import METRICS
+from peerscreen.functions.cleaning import finite_double
+from peerscreen.functions.payloads import METRICS, is_whole_object, top_level_map
 from peerscreen.operators.metrics import METRICS_COLUMNS, with_metrics
 from peerscreen.session import materialize
+from peerscreen.sources.snapshot import scan_snapshot
 
 
 def utc_day(time: Column) -> Column:
@@ -65,21 +69,68 @@ def fetch_months(cache: DataFrame) -> DataFrame:
     return cache.select(_utc_month("fetched_at").alias("month")).where("month is not null").distinct()
 
 
-def metrics_by_month(listing: DataFrame, cache: DataFrame) -> DataFrame:
-    """The metrics table as known at the end of each month with a fetch, with the column ``month``.
+def _by_month(listing: DataFrame, cache: DataFrame, read: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """What ``read`` makes of the payload that each listed ticker had at the end of each month with a fetch.
 
-    Holds the listing rows whose ticker had a payload by then.  Payloads
-    without a time were known from the start.
+    ``read`` takes rows with ``info_json`` and ``fetched_at`` and keeps their
+    other columns.  Payloads without a time were known from the start.
     """
     newest = F.max(F.struct("fetched_at", "info_json")).alias("newest")
     monthly = cache.groupBy("ticker", _utc_month("fetched_at").alias("since")).agg(newest)
     monthly = monthly.join(listing.select("ticker").distinct(), "ticker", "left_semi")
-    known = with_metrics(monthly.select("ticker", "since", "newest.info_json"))
+    known = read(monthly.select("ticker", "since", "newest.info_json", "newest.fetched_at"))
     until = F.lead("since").over(Window.partitionBy("ticker").orderBy(F.asc_nulls_first("since")))
     # One array of months, whose length only the calendar bounds.
     known = known.withColumn("until", until).withColumn("months", fetch_months(cache).agg(F.collect_set("month")).scalar())
     in_force = F.filter(
         "months", lambda m: (F.col("since").isNull() | (m >= F.col("since"))) & (F.col("until").isNull() | (m < F.col("until")))
     )
-    known = known.select("ticker", F.explode(in_force).alias("month"), *METRICS)
-    return listing.join(known, "ticker").select("month", *METRICS_COLUMNS)
+    return known.withColumn("month", F.explode(in_force)).drop("since", "until", "months")
+
+
+def metrics_by_month(listing: DataFrame, cache: DataFrame) -> DataFrame:
+    """The metrics table as known at the end of each month with a fetch, with the column ``month``.
+
+    Holds the listing rows whose ticker had a payload by then.
+    """
+    return listing.join(_by_month(listing, cache, with_metrics), "ticker").select("month", *METRICS_COLUMNS)
+
+
+def _with_price(rows: DataFrame) -> DataFrame:
+    """``rows`` with the share price of their payload, null unless above 0, in the payload's place."""
+    fields = top_level_map(F.col("info_json"))
+    priced = rows.withColumn("price", F.when(is_whole_object(F.col("info_json"), fields), finite_double(fields["regularMarketPrice"])))
+    return priced.withColumn("price", F.when(F.col("price") > 0, F.col("price"))).drop("info_json")
+
+
+def growth_since(listing: DataFrame, cache: DataFrame) -> DataFrame:
+    """(month, ticker, growth): how each listed ticker's price has changed from the end of each month up to now.
+
+    1 means that it has doubled.  Tickers without both prices, or with nothing
+    fetched since, have no row.
+    """
+    now = _with_price(scan_snapshot(cache).select("ticker", "info_json", "fetched_at"))
+    now = now.select("ticker", F.col("price").alias("price_now"), F.col("fetched_at").alias("fetched_now"))
+    then = _by_month(listing, cache, _with_price).join(now, "ticker").where(~F.col("fetched_at").eqNullSafe(F.col("fetched_now")))
+    return then.select("month", "ticker", (F.col("price_now") / F.col("price") - 1).alias("growth")).where("growth is not null")
+
+
+def pe_against_history(listing: DataFrame, cache: DataFrame) -> DataFrame:
+    """Each listed ticker's P/E now beside its own past, in which every period weighs as much as it lasted.
+
+    ``cheaper_share`` is the share of its past in which the P/E was lower than
+    now.  Tickers without a P/E now, or without a dated one before, have no row.
+    """
+    known = cache.join(listing.select("ticker").distinct(), "ticker", "left_semi")
+    periods = materialize(metrics_history(known).select("ticker", "valid_from", "valid_to", "pe").where("pe is not null"), "pe-periods")
+    now = periods.where("valid_to is null").select("ticker", F.col("pe").alias("pe_now"))
+    days = (F.unix_micros("valid_to") - F.unix_micros("valid_from")) / F.lit(86_400_000_000)
+    past = periods.where("valid_to is not null and valid_from is not null").withColumn("days", days).join(now, "ticker")
+    sums = past.groupBy("ticker", F.col("pe_now").alias("pe")).agg(
+        F.sum("days").alias("past_days"),
+        F.sum(F.col("days") * F.col("pe")).alias("weighted"),
+        F.sum(F.when(F.col("pe") < F.col("pe_now"), F.col("days")).otherwise(0.0)).alias("cheaper"),
+    )
+    return sums.select(
+        "ticker", "pe", "past_days", (F.col("weighted") / F.col("past_days")).alias("past_pe"), (F.col("cheaper") / F.col("past_days")).alias("cheaper_share")
+    )

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from peerscreen.plans.screens import ScreenRunner, ScreenSpec
+from peerscreen.session import materialize
 
 
 def screen_months(metrics: DataFrame, specs: list[ScreenSpec]) -> DataFrame:
@@ -39,3 +40,18 @@ def selection_changes(selections: DataFrame, months: DataFrame) -> DataFrame:
     return picks.select("strategy", "mode", "ticker", "rank", F.explode(changes).alias("c")).select(
         "c.month", "strategy", "mode", "ticker", "c.change", "rank"
     )
+
+
+def screen_returns(selections: DataFrame, growth: DataFrame) -> DataFrame:
+    """How each month's picks have done since, per screen and mode, beside the whole market.
+
+    ``growth`` (month, ticker, growth) covers all listed tickers.  Each ticker
+    counts once; ``priced`` is how many of the picks have a growth.
+    """
+    growth = materialize(growth, "growth")
+    market = growth.groupBy("month").agg(F.avg("growth").alias("market_growth"))
+    picks = selections.select("month", "strategy", "mode", "ticker").distinct().join(growth, ["month", "ticker"], "left")
+    done = picks.groupBy("month", "strategy", "mode").agg(
+        F.count("*").alias("picks"), F.count("growth").alias("priced"), F.avg("growth").alias("growth")
+    )
+    return done.join(market, "month", "left").select("month", "strategy", "mode", "picks", "priced", "growth", "market_growth")
