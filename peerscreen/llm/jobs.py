@@ -98,13 +98,13 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every copy of passages of 200 bytes or more that occur twice in the corpus."""
-    docs = read_table(spark, folder, "documents")
-    cut = repeated_passages(docs, length=200, keep="none").select(
-        F.col("doc_id").alias("cut_id"), "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("sha")
+    docs, key = _with_row_keys(read_table(spark, folder, "documents"))
+    cut = repeated_passages(_of_rows(docs, key), length=200, keep="none").select(
+        F.col("doc_id").alias("cut_key"), "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("sha")
     )
     text = F.coalesce(F.col("text").cast("string"), F.lit(""))
-    whole = docs.select("doc_id", F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha"))
-    return whole.join(cut, F.col("doc_id") == F.col("cut_id"), "left").select(
+    whole = docs.select("doc_id", F.col(key).alias("whole_key"), F.octet_length(text).cast("long").alias("n_bytes"), F.sha2(text, 256).alias("whole_sha"))
+    return whole.join(cut, F.col("whole_key") == F.col("cut_key"), "left").select(
         "doc_id",
         "n_bytes",
         F.coalesce("n_removed", F.lit(0)).alias("n_removed"),

@@ -8,18 +8,19 @@ only the later copies; ``keep="none"`` removes every copy.
    it holds (the last one on ties), so equal windows pick equal grams wherever
    they stand.  Windows next to each other mostly share their pick and form one
    run; the text a run covers is its block.
-2. *Equal blocks* are counted by hash with partial aggregation, so thousands of
+2. *Equal blocks* are counted by their hash and their anchor's, 128 bits in all, with partial aggregation, so thousands of
    copies of a document cost one row per task.  Each but the first is a later copy.
 3. *Blocks that differ but share an anchor* lie at the edges of repeated
    passages.  One copy of each goes to the task of its anchor, which puts their
-   suffixes in order by prefix doubling.  Suffixes that agree in ``length`` bytes
-   get equal ranks, and each but the first in the corpus has an earlier match.
+   suffixes in order by prefix doubling.  The previous and next suffixes in that
+   order which start earlier in the corpus give each suffix its longest earlier
+   match.
 4. An anchor with more than ``group_limit`` different blocks is never gathered:
    its windows are exchanged by digest and counted instead.
 
 Texts may be null (empty), shorter than ``length`` (never repeated) or of any
 size.  Rows without a document id are left out, as no result could name them;
-rows that repeat an id count as copies of one document.
+ids must differ between rows whose texts differ, as positions are kept by id.
 """
 
 from __future__ import annotations
@@ -151,10 +152,28 @@ def _group_starts(values: np.ndarray) -> np.ndarray:
     return np.maximum.accumulate(places)
 
 
-def earlier_matches(blocks: list[bytes], order: np.ndarray, length: int, keep: str) -> Iterator[tuple[int, int, int]]:
+def previous_smaller(values: np.ndarray) -> np.ndarray:
+    """For each value, the place of the nearest smaller one before it, or -1.
+
+    Every place points back past values known to be larger, and takes over the
+    pointer of its target while that is larger too.
+    """
+    nearest = np.arange(-1, len(values) - 1)
+    open_ = np.flatnonzero(nearest >= 0)
+    while len(open_):
+        open_ = open_[values[nearest[open_]] > values[open_]]
+        nearest[open_] = nearest[nearest[open_]]
+        open_ = open_[nearest[open_] >= 0]
+    return nearest
+
+
+def earlier_matches(blocks: list[bytes], length: int, keep: str) -> Iterator[tuple[int, int, int]]:
     """(block number, first, last) of the starts that have an earlier match, or any match for ``keep="none"``.
 
-    ``order`` gives each block's place in the corpus.
+    The blocks come in the order of the corpus.  A suffix's longest match with an
+    earlier one is with the nearest suffix on either side, in suffix order, that
+    starts earlier.  Only matches of ``length`` bytes matter, which have equal
+    ranks, so the search ends where ranks change.
     """
     sizes = np.array([len(b) for b in blocks])
     begins = np.concatenate([[0], np.cumsum(sizes)[:-1]])
@@ -162,12 +181,17 @@ def earlier_matches(blocks: list[bytes], order: np.ndarray, length: int, keep: s
     owner = np.repeat(np.arange(len(blocks)), sizes - length + 1)
     inside = np.arange(len(owner)) - np.repeat(np.cumsum(sizes - length + 1) - (sizes - length + 1), sizes - length + 1)
     rank = ranks[begins[owner] + inside]
-    by_rank = np.lexsort((inside, order[owner], rank))
-    same = rank[by_rank][1:] == rank[by_rank][:-1]
+    suffixes = np.argsort(rank)
+    rank = rank[suffixes].astype(np.int64)
+    before = previous_smaller(rank << 32 | suffixes)
+    after = len(rank) - 1 - previous_smaller(((len(ranks) - rank) << 32 | suffixes)[::-1])[::-1]
     matched = np.zeros(len(owner), bool)
-    matched[by_rank[1:][same]] = True
-    if keep == "none":
-        matched[by_rank[:-1][same]] = True
+    for source, there in ((before, before >= 0), (after, after < len(rank))):
+        at = np.flatnonzero(there)
+        at = at[rank[source[at]] == rank[at]]
+        matched[suffixes[at]] = True
+        if keep == "none":
+            matched[suffixes[source[at]]] = True
     hits = np.flatnonzero(matched)
     if len(hits):
         cuts = np.flatnonzero((np.diff(hits) != 1) | (np.diff(owner[hits]) != 0)) + 1
@@ -178,7 +202,7 @@ def earlier_matches(blocks: list[bytes], order: np.ndarray, length: int, keep: s
 def _match_in_task(length: int, keep: str):
     def match(group: pd.DataFrame) -> pd.DataFrame:
         group = group.sort_values(["doc_id", "first"], ignore_index=True)
-        found = list(earlier_matches(list(group["content"]), np.arange(len(group)), length, keep))
+        found = list(earlier_matches(list(group["content"]), length, keep))
         rows = [(int(group["doc_id"][n]), int(group["first"][n]) + a, int(group["first"][n]) + b) for n, a, b in found]
         return pd.DataFrame(rows, columns=["doc_id", "first", "last"])
 
@@ -257,8 +281,8 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep: str = "first", g
         long_texts.mapInArrow(_scan(length), "doc_id long, anchor long, block long, first long, last long"), "runs"
     )
 
-    blocks = runs.groupBy("block").agg(
-        F.min("anchor").alias("anchor"), F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("earliest")
+    blocks = runs.groupBy("anchor", "block").agg(
+        F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("earliest")
     )
     blocks = materialize(blocks, "blocks")
     # Stored, so that the join below can split an anchor that very many blocks share.
@@ -266,11 +290,11 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep: str = "first", g
     notable = (
         blocks.join(edges, "anchor", "left")
         .filter("copies > 1 or variants is not null")
-        .select("block", "copies", "earliest", F.coalesce("variants", F.lit(0)).alias("variants"))
+        .select("anchor", "block", "copies", "earliest", F.coalesce("variants", F.lit(0)).alias("variants"))
     )
     is_earliest = (F.col("doc_id") == F.col("earliest.doc_id")) & (F.col("first") == F.col("earliest.first"))
     repeated = F.col("copies") > 1 if keep == "none" else ~is_earliest
-    flagged = runs.join(notable, "block").select(
+    flagged = runs.join(notable, ["anchor", "block"]).select(
         "doc_id",
         F.struct(
             "first", "last", "anchor", repeated.alias("repeated"), (is_earliest & (F.col("variants") > 1)).alias("compare")

@@ -6,7 +6,7 @@ import hashlib
 import os
 import random
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pytest
@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from peerscreen.llm import bpe, exact_dedup, jobs, pseudonyms, quality_rules
 from peerscreen.llm.near_dedup import min_max_signature, near_duplicates
 from peerscreen.llm.quality_model import classify_quality
-from peerscreen.llm.repeats import covered_spans, repeated_passages
+from peerscreen.llm.repeats import covered_spans, previous_smaller, repeated_passages
 from peerscreen.llm.source_mix import mix_sources
 from peerscreen.llm.suffix_model import score_texts
 from peerscreen.llm.text import ASCII_LOWER
@@ -108,6 +108,24 @@ def test_repeated_passages(docs, texts, keep, limit):
     assert got == expected
 
 
+def test_previous_smaller_values():
+    rng = np.random.default_rng(5)
+    for values in (*(rng.permutation(n) for n in (0, 1, 2, 50, 300)), np.arange(40), np.arange(40)[::-1]):
+        nearest = [max((j for j in range(i) if values[j] < values[i]), default=-1) for i in range(len(values))]
+        assert previous_smaller(values).tolist() == nearest
+
+
+def test_different_texts_with_one_id_are_cut_apart(spark, tmp_path):
+    # Made-up texts: two that share an id, one of them with a passage that a third repeats.
+    rng = random.Random(6)
+    passage, *others = ("".join(rng.choices("abcdefgh ", k=300)) for _ in range(5))
+    texts = [(1, others[0] + passage), (1, others[1] + others[2]), (2, passage + others[3]), (None, passage), (3, None)]
+    rows = spark.createDataFrame([(i, t, "web") for i, t in texts], "doc_id long, text string, source string")
+    rows.write.parquet(f"{tmp_path}/documents.parquet")
+    got = Counter((r.doc_id, r.n_bytes, r.n_removed, r.n_spans) for r in jobs.repeated_text_removal(spark, str(tmp_path)).collect())
+    assert got == Counter([(1, 600, 300, 1), (1, 600, 0, 0), (2, 600, 300, 1), (None, 300, 300, 1), (3, 0, 0, 0)])
+
+
 def test_encoding_matches_the_tokenizers_library(docs, texts):
     from tokenizers import Tokenizer
 
