@@ -98,7 +98,7 @@ def token_round_trip(spark: SparkSession, folder: str) -> DataFrame:
 
 def repeated_text_removal(spark: SparkSession, folder: str) -> DataFrame:
     """Remove every copy of passages of 200 bytes or more that occur twice in the corpus."""
-    docs, key = _with_row_keys(read_table(spark, folder, "documents"))
+    docs, key = _with_short_row_keys(read_table(spark, folder, "documents"))
     cut = repeated_passages(_of_rows(docs, key), length=200, keep="none").select(
         F.col("doc_id").alias("cut_key"), "n_removed", F.size("spans").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("sha")
     )
@@ -191,6 +191,15 @@ def _with_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
         return materialize(docs, "rows").select("*", place), key
 
 
+def _with_short_row_keys(docs: DataFrame) -> tuple[DataFrame, str]:
+    """As ``_with_row_keys``, but whole numbers that no two rows share as ids serve as keys, as these compress better than hashes."""
+    rows, key = _with_row_keys(docs)
+    if dict(docs.dtypes)["doc_id"] not in ("bigint", "int"):
+        return rows, key
+    shared = docs.groupBy("doc_id").count().filter("count > 1 or doc_id is null")
+    return (docs.withColumn(key, F.col("doc_id")), key) if shared.isEmpty() else (rows, key)
+
+
 def _of_rows(rows: DataFrame, key: str) -> DataFrame:
     """What operators read of the rows, with their keys as doc_id, so that they decide on each row."""
     return rows.select(F.col(key).alias("doc_id"), "text", "source")

@@ -219,7 +219,6 @@ def _blocks(length: int):
                 (doc_id, run["first"], run["anchor"], text[run["first"] : run["last"] + length])
                 for doc_id, text, runs in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "runs")), strict=True)
                 for run in runs
-                if run["compare"]
             ]
             for begin in range(0, len(rows), 5000):
                 yield pa.record_batch([pa.array(x, f.type) for x, f in zip(zip(*rows[begin : begin + 5000], strict=True), schema, strict=True)], schema=schema)
@@ -258,7 +257,7 @@ def _remove(length: int):
         for batch in batches:
             rows = []
             for doc_id, text, runs, more in zip(*(batch[c].to_pylist() for c in ("doc_id", "text", "runs", "matches")), strict=True):
-                starts = [(r["first"], r["last"]) for r in runs if r["repeated"]] + [(m["first"], m["last"]) for m in more or ()]
+                starts = [(r["first"], r["last"]) for r in runs] + [(m["first"], m["last"]) for m in more or ()]
                 spans = covered_spans(starts, length)
                 edges = [0, *(x for span in spans for x in span), len(text)]
                 kept = b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
@@ -300,11 +299,11 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep: str = "first", g
             "first", "last", "anchor", repeated.alias("repeated"), (is_earliest & (F.col("variants") > 1)).alias("compare")
         ).alias("run"),
     )
-    # A document's runs are bounded by its length.
-    per_document = flagged.groupBy("doc_id").agg(F.collect_list("run").alias("runs"))
-    touched = materialize(long_texts.join(per_document, "doc_id"), "touched")
+    # A document's runs are bounded by its length.  Only positions are stored; texts are read again where they are cut.
+    per_document = materialize(flagged.groupBy("doc_id").agg(F.collect_list("run").alias("runs")), "touched")
 
-    contents = touched.filter(F.exists("runs", lambda r: r["compare"])).mapInArrow(
+    to_compare = per_document.select("doc_id", F.filter("runs", lambda r: r["compare"]).alias("runs")).filter(F.size("runs") > 0)
+    contents = long_texts.join(to_compare, "doc_id").mapInArrow(
         _blocks(length), "doc_id long, first long, anchor long, content binary"
     )
     crowded = edges.filter(F.col("variants") > group_limit).select("anchor")
@@ -319,8 +318,8 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep: str = "first", g
     exchanged = windows.join(counted.filter("n > 1"), "digest").filter(later).select("doc_id", "first", F.col("first").alias("last"))
 
     found = matches.unionByName(exchanged).groupBy("doc_id").agg(F.collect_list(F.struct("first", "last")).alias("matches"))
-    return touched.join(found, "doc_id", "left").mapInArrow(
+    copied = per_document.select("doc_id", F.filter("runs", lambda r: r["repeated"]).alias("runs"))
+    cuts = copied.join(found, "doc_id", "left").filter("size(runs) > 0 or matches is not null")
+    return long_texts.join(cuts, "doc_id").mapInArrow(
         _remove(length), "doc_id long, kept binary, n_removed long, spans array<array<long>>"
     )
-
-
