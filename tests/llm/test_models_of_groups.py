@@ -88,3 +88,19 @@ def test_chances_after_a_context_add_up_to_one(spark, monkeypatch):
             assert np.isclose(after.sum(), 1)
             found += 1
     assert found > 1
+
+
+def test_long_contexts_are_grown_many_lengths_at_a_time(spark, monkeypatch):
+    passes, count = [], suffix_model._count_contexts
+    monkeypatch.setattr(suffix_model, "_count_contexts", lambda grown: passes.append(len(grown)) or count(grown))
+    # Made-up sentences whose last word depends on a word that stands farther back in each.
+    shared = [f"w{i}" for i in range(40)]
+
+    def sentence(far: int, last: int) -> str:
+        return " ".join([f"begin{far}", *shared[40 - far :], f"end{last}"])
+
+    texts = [sentence(far, far) for far in range(1, 31) for _ in range(40)] + [sentence(30, 30), sentence(30, 29)]
+    rows = suffix_model.score_texts(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)).collect()
+    scores = {r.doc_id: r.score for r in rows}
+    assert passes == [0, 1, 2]
+    assert scores[len(texts) - 2] > scores[len(texts) - 1] + 1
