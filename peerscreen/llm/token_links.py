@@ -21,6 +21,7 @@ from collections.abc import Callable
 from hashlib import sha256
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
 import sentencepiece
 import tiktoken
@@ -148,7 +149,8 @@ def _link_blocks(first: ByteLevelTokenizer, second: PieceTokenizer, side_a: _Sid
                 rows, codes, times, owner = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
                 data = part["text"].to_pylist()
                 texts = [t.decode("utf-8", "replace") for t in data]
-                for number, (text, ids_a, ids_b) in enumerate(zip(data, encode_a(texts), encode_b(texts), strict=True)):
+                for number, (text, plain) in enumerate(zip(data, texts, strict=True)):
+                    (ids_a,), (ids_b,) = encode_a([plain]), encode_b([plain])
                     whole = first.prefix.encode() + text
                     if not text or not side_a.spells(ids_a, whole) or not side_b.spells(ids_b, whole):
                         rows.append((0, 0, 0, 0, "", 0))
@@ -175,12 +177,18 @@ def _link_blocks(first: ByteLevelTokenizer, second: PieceTokenizer, side_a: _Sid
     return link
 
 
+def _in_order(answers: pd.DataFrame) -> pd.DataFrame:
+    """The counts of all pairs of one block, in the order in which it names them."""
+    answers = answers.sort_values("place")
+    return pd.DataFrame({"block": [answers["block"].iloc[0]], "seen": [answers["seen"].to_numpy(np.int64).tobytes()], "best": [answers["best"].to_numpy(bool).tobytes()]})
+
+
 def _add_counts(batches):
     """One row per text again, with sums over its links of their pairs' counts."""
     for batch in batches:
         for at in range(batch.num_rows):
-            texts, answers = batch["texts"][at].values, batch["answers"][at]
-            seen, best = (answers.values.field(f).to_numpy(zero_copy_only=False) if answers.is_valid else np.zeros(0) for f in ("seen", "best"))
+            texts = batch["texts"][at].values
+            seen, best = (np.frombuffer(batch[f][at].as_py() or b"", kind) for f, kind in (("seen", np.int64), ("best", np.bool_)))
             places, times = np.frombuffer(batch["places"][at].as_py(), np.int32), np.frombuffer(batch["times"][at].as_py(), np.int64)
             owner = np.repeat(np.arange(len(texts)), texts.field("pairs").to_numpy())
             sums = [np.zeros(len(texts), np.int64) for _ in range(2)]
@@ -216,7 +224,10 @@ def link_tokens(docs: DataFrame, first: ByteLevelTokenizer, second: PieceTokeniz
     # An id has at most as many partners as the other vocabulary has entries.
     partners = Window.partitionBy(F.shiftright("pairs", 32))
     counts = counts.select("pairs", "seen", (F.col("seen") == F.max("seen").over(partners)).alias("best"))
-    answers = asked.drop("held").join(counts, "pairs").groupBy("block").agg(F.sort_array(F.collect_list(F.struct("place", "seen", "best"))).alias("answers"))
+    # Block after block, so that a task holds the counts of one at a time.
+    answers = asked.join(counts, "pairs").select("block", "place", "seen", "best").groupBy("block").applyInPandas(
+        _in_order, "block long, seen binary, best binary"
+    )
     found = blocks.select("block", "texts", "places", "times").join(answers, "block", "left").mapInArrow(
         _add_counts, ", ".join(f"{n} {t}" for n, t in fields.items()) + ", n_best long, count_sum long"
     )

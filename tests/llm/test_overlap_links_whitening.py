@@ -195,3 +195,11 @@ def test_whitening_of_equal_and_missing_vectors(spark):
     rows = whiten(same, "vec_id").collect()
     assert len(rows) == 5 and all(r.whitened == [None, None] and r.explained == [None, None] and r.deviation == 0 for r in rows)
     assert whiten(same.limit(0), "vec_id").count() == 0
+
+
+def test_counts_are_told_block_after_block(spark, pair):
+    docs = spark.createDataFrame([(1, "some text"), (2, "other text")], "doc_id long, text string")
+    found = link_tokens(docs, ByteLevelTokenizer(pair[0]), PieceTokenizer(pair[1]))
+    # Lists that are collected for many blocks at once outgrow a task's memory on a large corpus.
+    assert "collect_list" not in found._jdf.queryExecution().toString()
+    assert found.count() == 2
