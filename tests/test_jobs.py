@@ -364,3 +364,8 @@ def test_run_history_summary(spark, folder):
     ]
     cols = ["status", "runs", "last_start_utc", "avg_duration_seconds", "total_selected_rows", "error_types"]
     assert_same_rows(jobs.run_history_summary(spark, folder).collect(), expected, cols)
+
+
+def test_sanitize_effect_reads_each_payload_once(spark, small):
+    plan = jobs.sanitize_effect(spark, small)._jdf.queryExecution().toString()
+    assert "from_json" not in plan and "both-readings" in plan
