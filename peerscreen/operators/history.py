@@ -6,6 +6,7 @@ spread a ticker that was fetched very often over its days or months.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, Window
@@ -18,6 +19,16 @@ from peerscreen.session import materialize
 from peerscreen.sources.snapshot import scan_snapshot
 
 
+# Payloads that a task sorts, on average.
+PAYLOADS_PER_TASK = 100_000
+
+
+def in_parts(cache: DataFrame, *keys: str | Column) -> DataFrame:
+    """The rows placed by ``keys`` in as many parts as keep each small, however long the cache is."""
+    least = cache.sparkSession.sparkContext.defaultParallelism
+    return cache.repartition(max(least, math.ceil(cache.count() / PAYLOADS_PER_TASK)), *keys)
+
+
 def utc_day(time: Column) -> Column:
     """The calendar day in UTC, whatever the session's time zone."""
     return F.date_from_unix_date(F.floor(F.unix_seconds(time) / F.lit(86_400)).cast("int"))
@@ -52,7 +63,7 @@ def metrics_history(cache: DataFrame) -> DataFrame:
     payloads with the same time, the greatest text counts.  An unusable
     payload gives five nulls.
     """
-    versions = cache.groupBy("ticker", "fetched_at").agg(F.max("info_json").alias("info_json"))
+    versions = in_parts(cache, "ticker", "fetched_at").groupBy("ticker", "fetched_at").agg(F.max("info_json").alias("info_json"))
     versions = with_metrics(versions).select(
         "ticker", "fetched_at", utc_day(F.col("fetched_at")).alias("day"), F.struct(*METRICS).alias("metrics")
     )
@@ -76,9 +87,10 @@ def _by_month(listing: DataFrame, cache: DataFrame, read: Callable[[DataFrame],
     other columns.  Payloads without a time were known from the start.
     """
     newest = F.max(F.struct("fetched_at", "info_json")).alias("newest")
-    monthly = cache.groupBy("ticker", _utc_month("fetched_at").alias("since")).agg(newest)
-    monthly = monthly.join(listing.select("ticker").distinct(), "ticker", "left_semi")
-    known = read(monthly.select("ticker", "since", "newest.info_json", "newest.fetched_at"))
+    monthly = in_parts(cache.withColumn("since", _utc_month("fetched_at")), "ticker", "since").groupBy("ticker", "since").agg(newest)
+    # Read before any other exchange, which then carries numbers instead of payloads.
+    known = materialize(read(monthly.select("ticker", "since", "newest.info_json", "newest.fetched_at")), "known")
+    known = known.join(listing.select("ticker").distinct(), "ticker", "left_semi")
     until = F.lead("since").over(Window.partitionBy("ticker").orderBy(F.asc_nulls_first("since")))
     # One array of months, whose length only the calendar bounds.
     known = known.withColumn("until", until).withColumn("months", fetch_months(cache).agg(F.collect_set("month")).scalar())
@@ -121,8 +133,8 @@ def pe_against_history(listing: DataFrame, cache: DataFrame) -> DataFrame:
     ``cheaper_share`` is the share of its past in which the P/E was lower than
     now.  Tickers without a P/E now, or without a dated one before, have no row.
     """
-    known = cache.join(listing.select("ticker").distinct(), "ticker", "left_semi")
-    periods = materialize(metrics_history(known).select("ticker", "valid_from", "valid_to", "pe").where("pe is not null"), "pe-periods")
+    periods = metrics_history(cache).select("ticker", "valid_from", "valid_to", "pe").where("pe is not null")
+    periods = materialize(periods.join(listing.select("ticker").distinct(), "ticker", "left_semi"), "pe-periods")
     now = periods.where("valid_to is null").select("ticker", F.col("pe").alias("pe_now"))
     days = (F.unix_micros("valid_to") - F.unix_micros("valid_from")) / F.lit(86_400_000_000)
     past = periods.where("valid_to is not null and valid_from is not null").withColumn("days", days).join(now, "ticker")

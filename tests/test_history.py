@@ -9,6 +9,7 @@ from collections import defaultdict
 import pytest
 
 from peerscreen import jobs
+from peerscreen.operators import history
 from tests import model
 from tests.compare import assert_same_rows
 
@@ -137,3 +138,9 @@ def test_screening_backfill_and_changes(spark, folder):
             for key in picked[one].keys() - picked[other].keys():
                 changes.append(dict(zip(("strategy", "mode", "ticker"), key)) | {"month": month, "change": change, "rank": picked[one][key]})
     assert_same_rows(jobs.selection_changes(spark, folder).collect(), changes, ["month", "strategy", "mode", "ticker", "change", "rank"])
+
+
+def test_a_longer_cache_is_sorted_in_more_parts(spark, monkeypatch):
+    cache = spark.range(1000).selectExpr("string(id) AS ticker", "'{}' AS info_json", "current_timestamp() AS fetched_at")
+    monkeypatch.setattr(history, "PAYLOADS_PER_TASK", 10)
+    assert history.in_parts(cache, "ticker").rdd.getNumPartitions() == 100
