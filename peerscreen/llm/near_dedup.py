@@ -18,10 +18,10 @@ reaches a threshold; linked documents form components.
    sets together.  Every part has a centre of its own.  Each round splits in
    several ways, and later rounds in others.
 
-The number of comparisons grows in proportion to the number of documents, however
-similar they are.  Two similar sets in one crowded bucket are linked through a
-centre that is similar to both; a set whose only similar partner is hidden in a
-crowd of less similar ones can stay alone.
+5. *The rest.*  These rounds join nearly all that belongs together, at a cost in
+   proportion to the number of documents.  Sets that share a bucket and are still
+   in different components are then all compared with each other, so that no
+   link is lost to a crowd of less similar sets.
 """
 
 from __future__ import annotations
@@ -53,6 +53,9 @@ MARGIN = 0.2
 PART = 8
 SPLITS = 12
 
+# Members of one bucket that a task compares with all others of it.
+COMPARED = 1000
+
 _RANDOM = np.random.default_rng(11)
 _FLIPS = _RANDOM.integers(0, 2**63, (PERMUTATIONS, 1), dtype=np.uint64) * np.uint64(2)
 _FACTORS = _RANDOM.integers(0, 2**63, (PERMUTATIONS, 1), dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -171,10 +174,18 @@ def _with_centres(members: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct()
 
 
+def _across(apart: DataFrame) -> DataFrame:
+    """Every pair (a, b) that shares a bucket but no component."""
+    parts = F.ceil(F.col("n") / COMPARED)
+    left = apart.select("bucket", F.pmod(F.xxhash64("doc_id"), parts).alias("part"), F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
+    right = apart.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
+    return left.join(right, ["bucket", "part"]).filter("root_a < root_b").select("a", "b").distinct()
+
+
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75, rounds: int = 2) -> DataFrame:
     """One row per document: doc_id, n_shingles, component_id (smallest doc_id linked to it, itself included).
 
-    ``rounds`` counts those that split buckets.  A text shorter than ``words``
+    ``rounds`` counts those that split buckets, before the rest is compared.  A text shorter than ``words``
     words counts as one shingle.  Null texts and texts without words have no
     shingles and are linked with nothing.  Rows without a doc_id are left out, as
     links could not name them; rows that repeat a doc_id are one document, whose
@@ -205,6 +216,9 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75, ro
                 continue
             links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         roots = components(links)
+    links = confirm(_across(_mixed_buckets(members, roots)))
+    if not links.isEmpty():
+        roots = components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 
     of_class = roots.select(F.col("node").alias("class_id"), "root")
     classes = classes.join(of_class, "class_id", "left").select("set_id", F.coalesce("root", "class_id").alias("component_id"))

@@ -104,3 +104,10 @@ def test_long_contexts_are_grown_many_lengths_at_a_time(spark, monkeypatch):
     scores = {r.doc_id: r.score for r in rows}
     assert passes == [0, 1, 2]
     assert scores[len(texts) - 2] > scores[len(texts) - 1] + 1
+
+
+def test_no_link_is_lost_in_a_crowd_of_similar_texts(spark):
+    texts = family(400, seed=5)
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == dict(enumerate(smallest_linked(texts, 0.75)))
