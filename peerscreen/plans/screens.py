@@ -9,6 +9,7 @@ each industry), and all modes share one code path.  Adding a screen to
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable
 from dataclasses import dataclass
 
@@ -26,6 +27,9 @@ MODES = (OVERALL, PER_INDUSTRY)
 DEFAULT_TOP_OVERALL = 50
 DEFAULT_TOP_PER_INDUSTRY = 2
 
+# Metrics rows that a task ranks for all modes at once, on average.
+ROWS_PER_TASK = 100_000
+
 LONG_COLUMNS = (
     "ticker",
     "industry",
@@ -246,7 +250,8 @@ class ScreenRunner:
 
         The metrics are ranked in one pass: a row enters the ranking of each
         mode that may pick it, and every task keeps only the best of each
-        mode and industry before rows are exchanged.
+        mode and industry before those are exchanged.  Until then a row is there
+        once per mode, so a task is given a bounded number of rows.
         """
         # Rankings of the whole market come first, so a ranking's number tells whether industries compete apart.
         modes = sorted(enabled_modes(specs), key=lambda m: MODES.index(m[1]))
@@ -260,7 +265,10 @@ class ScreenRunner:
             )
             own = "".join(f"{c} {t}, " for c, t in self.metrics.select(*self.within).dtypes)
             return self.metrics.sparkSession.createDataFrame([], own + schema)
-        rows = self.metrics.join(self.means(), [*self.within, "industry"], "left")
+        metrics, tasks = self.metrics, math.ceil(self.metrics.count() / ROWS_PER_TASK)
+        if tasks > 1:
+            metrics = metrics.repartition(tasks, *self.within, *TIE_BREAK)
+        rows = metrics.join(self.means(), [*self.within, "industry"], "left")
         for screen in {SCREENS[spec.name] for spec, _, _ in modes if SCREENS[spec.name].relative}:
             ratio = F.try_divide(F.col(screen.base_metric), F.col(f"avg_{screen.base_metric}"))
             rows = rows.withColumn(screen.metric, F.when(F.abs(ratio) < F.lit(float("inf")), ratio))

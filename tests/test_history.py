@@ -10,6 +10,7 @@ import pytest
 
 from peerscreen import jobs
 from peerscreen.operators import history
+from peerscreen.plans import backfill, screens
 from tests import model
 from tests.compare import assert_same_rows
 
@@ -144,3 +145,22 @@ def test_a_longer_cache_is_sorted_in_more_parts(spark, monkeypatch):
     cache = spark.range(1000).selectExpr("string(id) AS ticker", "'{}' AS info_json", "current_timestamp() AS fetched_at")
     monkeypatch.setattr(history, "PAYLOADS_PER_TASK", 10)
     assert history.in_parts(cache, "ticker").rdd.getNumPartitions() == 100
+
+
+@pytest.fixture
+def long_market(spark):
+    """A quarter of a million companies in one part, for one month."""
+    rows = spark.range(0, 250_000, numPartitions=1).selectExpr(
+        "date '2024-01-01' AS month", "concat('T', id) AS ticker", "concat('I', id % 7) AS industry", "ticker AS company_name",
+        "ticker AS listing_code", "'f' AS file_name", "id AS line_no", "id + 1.0D AS pe", "id + 1.0D AS market_cap", "1.0D AS eps",
+        "0.1D AS dividend_yield", "1.0D AS price_to_book",
+    )
+    return rows
+
+
+def test_month_end_screens_rank_a_bounded_number_of_rows_per_task(long_market, capsys):
+    picks = backfill.screen_months(long_market, [screens.ScreenSpec(1, "high_market_cap", 3, 1)])
+    picks.explain()
+    assert "3), REPARTITION_BY_NUM" in capsys.readouterr().out
+    best = picks.where("mode = 'overall'").orderBy("rank").select("ticker").collect()
+    assert [r.ticker for r in best] == ["T249999", "T249998", "T249997"]
