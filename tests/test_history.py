@@ -164,3 +164,9 @@ def test_month_end_screens_rank_a_bounded_number_of_rows_per_task(long_market, c
     assert "3), REPARTITION_BY_NUM" in capsys.readouterr().out
     best = picks.where("mode = 'overall'").orderBy("rank").select("ticker").collect()
     assert [r.ticker for r in best] == ["T249999", "T249998", "T249997"]
+
+
+def test_selection_changes_do_not_depend_on_how_rows_are_spread(spark, small, monkeypatch):
+    together = jobs.selection_changes(spark, small).collect()
+    monkeypatch.setattr(screens, "ROWS_PER_TASK", 100)
+    assert sorted(jobs.selection_changes(spark, small).collect()) == sorted(together)
