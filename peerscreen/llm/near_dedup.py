@@ -20,8 +20,9 @@ reaches a threshold; linked documents form components.
 
 5. *The rest.*  These rounds join nearly all that belongs together, at a cost in
    proportion to the number of documents.  Sets that share a bucket and are still
-   in different components are then all compared with each other, so that no
-   link is lost to a crowd of less similar sets.
+   in different components then meet by their rarest shingles.  Two sets that reach
+   the threshold always share one of these, so no link is lost to a crowd of less
+   similar sets, and sets that only have a common passage don't meet.
 """
 
 from __future__ import annotations
@@ -31,7 +32,7 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from xxhash import xxh3_128_digest
@@ -53,7 +54,7 @@ MARGIN = 0.2
 PART = 8
 SPLITS = 12
 
-# Members of one bucket that a task compares with all others of it.
+# Sets with one rare shingle that a task compares with all others that have it.
 COMPARED = 1000
 
 _RANDOM = np.random.default_rng(11)
@@ -174,12 +175,28 @@ def _with_centres(members: DataFrame, turn: int) -> DataFrame:
     return pairs.select(F.least("doc_id", "centre.doc_id").alias("a"), F.greatest("doc_id", "centre.doc_id").alias("b")).distinct()
 
 
-def _across(apart: DataFrame) -> DataFrame:
-    """Every pair (a, b) that shares a bucket but no component."""
+def _with_rare_shingles(apart: DataFrame, sets: DataFrame, threshold: float) -> DataFrame:
+    """Pairs (a, b) of different components that may reach the threshold, by the rarest shingles they share.
+
+    A set's shingles are taken from the rarest on.  ``rest`` counts those from one shingle on
+    that other components hold too.  At the first shingle that two sets share, neither can
+    have more than that in common with the other.
+    """
+    each = sets.join(apart.select("doc_id", "root").distinct(), "doc_id")
+    each = each.select("doc_id", "root", F.size("shingles").alias("size"), F.explode("shingles").alias("shingle"))
+    held = each.groupBy("shingle").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high"))
+    shared = each.join(held.filter("low < high").select("shingle", "n"), "shingle")
+    commonest_first = Window.partitionBy("doc_id").orderBy(F.desc("n"), F.desc("shingle"))
+    first = shared.withColumn("rest", F.row_number().over(commonest_first)).filter(F.col("rest") >= F.lit(threshold) * F.col("size"))
+    first = materialize(first, "rare-shingles")
+
     parts = F.ceil(F.col("n") / COMPARED)
-    left = apart.select("bucket", F.pmod(F.xxhash64("doc_id"), parts).alias("part"), F.col("doc_id").alias("a"), F.col("root").alias("root_a"))
-    right = apart.select("bucket", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), F.col("doc_id").alias("b"), F.col("root").alias("root_b"))
-    return left.join(right, ["bucket", "part"]).filter("root_a < root_b").select("a", "b").distinct()
+    left = first.select("shingle", F.pmod(F.xxhash64("doc_id"), parts).alias("part"), *(F.col(c).alias(f"{c}_a") for c in ("doc_id", "root", "size", "rest")))
+    right = first.select("shingle", F.explode(F.sequence(F.lit(0).cast("long"), parts - 1)).alias("part"), *(F.col(c).alias(f"{c}_b") for c in ("doc_id", "root", "size", "rest")))
+    common = F.least("rest_a", "rest_b")
+    enough = common >= F.lit(threshold) * (F.col("size_a") + F.col("size_b") - common)
+    pairs = left.join(right, ["shingle", "part"]).filter((F.col("root_a") < F.col("root_b")) & enough)
+    return pairs.select(F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75, rounds: int = 2) -> DataFrame:
@@ -216,7 +233,7 @@ def near_duplicates(docs: DataFrame, words: int = 5, threshold: float = 0.75, ro
                 continue
             links = links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b")))
         roots = components(links)
-    links = confirm(_across(_mixed_buckets(members, roots)))
+    links = confirm(_with_rare_shingles(_mixed_buckets(members, roots), sets, threshold))
     if not links.isEmpty():
         roots = components(links.unionByName(roots.select(F.col("node").alias("a"), F.col("root").alias("b"))))
 

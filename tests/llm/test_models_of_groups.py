@@ -111,3 +111,23 @@ def test_no_link_is_lost_in_a_crowd_of_similar_texts(spark):
     docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
     got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
     assert got == dict(enumerate(smallest_linked(texts, 0.75)))
+
+
+def test_texts_with_a_common_passage_are_not_all_compared(spark, monkeypatch):
+    compared, confirm = [], near_dedup._Links.confirm
+
+    def counted(links, pairs):
+        pairs = near_dedup.materialize(pairs, "pairs")
+        compared.append(pairs.count())
+        return confirm(links, pairs)
+
+    monkeypatch.setattr(near_dedup._Links, "confirm", counted)
+    rng = random.Random(8)
+    passage = [f"p{i}" for i in range(60)]
+    texts = [" ".join([*passage, *(f"w{rng.randrange(10**6)}" for _ in range(30))]) for _ in range(500)]
+    # Some with one more word at their end are the only ones that belong together.
+    texts += [f"{text} more" for text in texts[:20]]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(4)
+    got = {r.doc_id: r.component_id for r in near_dedup.near_duplicates(docs).collect()}
+    assert got == {i: i if i < 500 else i - 500 for i in range(520)}
+    assert compared[-1] < len(texts)
