@@ -1,15 +1,15 @@
 """Exact duplicates by an exchange of compressed fingerprints.
 
 Texts count as equal when they are identical after every run of ASCII white
-space is replaced by one space.  Only texts that may have a copy travel:
+space is replaced by one space.  Each text is read once and stays where it is:
 
 1. Each batch of documents sorts its 64-bit fingerprints, cuts them by hash
    range, and writes every range as Golomb codes for the range's owner.  A
    fingerprint that repeats within the batch is sent once.
 2. Each owner decodes what the batches sent it and answers every batch with a
    bitmap of the fingerprints that others hold too.
-3. Documents marked by the bitmaps are suspects.  Their texts are grouped by
-   their full bytes, which verifies the copies; partial aggregation keeps one
+3. Documents marked by the bitmaps are suspects.  They are grouped by the SHA-256
+   of their squeezed text, which verifies the copies; partial aggregation keeps one
    row per task for a text with very many copies.
 """
 
@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
-from peerscreen.llm.text import WHITE_SPACE, text_bytes
+from peerscreen.llm.text import text_bytes
 from peerscreen.session import materialize
 
 # Fingerprints that one owner receives from one copy of the corpus, on average.
@@ -151,14 +151,10 @@ def exact_duplicates(docs: DataFrame) -> DataFrame:
         sent.drop("codes").join(answers, ["sender", "owner"]).mapInArrow(_mark, "doc_id long, digest binary, suspect boolean"),
         "marked",
     )
-    suspects = marked.filter("suspect").select(F.col("doc_id").alias("suspect_id")).distinct()
-    plain = F.regexp_replace(F.coalesce(F.col("text").cast("string"), F.lit("")), f"{WHITE_SPACE}+", " ")
     verified = (
-        docs.select(F.col("doc_id").cast("long"), plain.alias("plain"))
-        .join(suspects, F.col("doc_id").eqNullSafe(F.col("suspect_id")), "left_semi")
-        .groupBy("plain")
+        marked.filter("suspect")
+        .groupBy("digest")
         .agg(F.min("doc_id").alias("keep_id"), F.count("*").alias("group_size"))
-        .select(F.unhex(F.sha2("plain", 256)).alias("digest"), "keep_id", "group_size")
         .filter("group_size > 1")
     )
     return marked.join(verified, "digest", "left").select(
