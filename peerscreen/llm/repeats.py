@@ -283,7 +283,8 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep: str = "first", g
     blocks = runs.groupBy("anchor", "block").agg(
         F.count("*").alias("copies"), F.min(F.struct("doc_id", "first")).alias("earliest")
     )
-    blocks = materialize(blocks, "blocks")
+    # A block without copies is its own earliest; there are very many, so the place isn't stored with them.
+    blocks = materialize(blocks.withColumn("earliest", F.when(F.col("copies") > 1, F.col("earliest"))), "blocks")
     # Stored, so that the join below can split an anchor that very many blocks share.
     edges = materialize(blocks.groupBy("anchor").agg(F.count("*").alias("variants")).filter("variants > 1"), "edges")
     notable = (
@@ -291,7 +292,7 @@ def repeated_passages(docs: DataFrame, length: int = 200, keep: str = "first", g
         .filter("copies > 1 or variants is not null")
         .select("anchor", "block", "copies", "earliest", F.coalesce("variants", F.lit(0)).alias("variants"))
     )
-    is_earliest = (F.col("doc_id") == F.col("earliest.doc_id")) & (F.col("first") == F.col("earliest.first"))
+    is_earliest = F.col("earliest").isNull() | (F.col("doc_id") == F.col("earliest.doc_id")) & (F.col("first") == F.col("earliest.first"))
     repeated = F.col("copies") > 1 if keep == "none" else ~is_earliest
     flagged = runs.join(notable, ["anchor", "block"]).select(
         "doc_id",
