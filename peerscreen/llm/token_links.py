@@ -6,6 +6,8 @@ same byte, the text is cut, which leaves groups of tokens that cover equal bytes
 1. *Groups.*  Each sequence gets a dictionary from a token's end, in bytes, to its
    place.  The ends that both dictionaries hold, in order, slice both sequences.
    Within a slice every token of one side is linked with every token of the other.
+   No token reaches over a single space between two words, so this is done once for
+   each different word of many texts, and a text's groups are those of its words.
 2. *Counts.*  Texts are handled in blocks.  A block names each of its linked id
    pairs once, with the number of texts that hold it, and the pairs are added up
    over the corpus.
@@ -16,9 +18,13 @@ same byte, the text is cut, which leaves groups of tokens that cover equal bytes
 from __future__ import annotations
 
 import json
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable
+from dataclasses import dataclass
 from hashlib import sha256
+from itertools import chain, count
 
 import numpy as np
 import pandas as pd
@@ -35,6 +41,9 @@ from peerscreen.session import materialize
 # How the byte-level vocabulary splits text before merging.
 BYTE_LEVEL_WORDS = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
+# A single space between words: all tokens end before it, and the next ones begin with it.
+WORD_GAP = re.compile(r"(?<=\S) (?=\S)")
+
 # Links of a group are listed one by one up to this many; in longer groups equal ids are counted first.
 LISTED = 4096
 
@@ -66,6 +75,8 @@ class PieceTokenizer:
 
     def __init__(self, model: bytes):
         self.model = model
+        pieces = self._processor()
+        self.joins_words = any("▁" in pieces.id_to_piece(i).lstrip("▁") for i in range(pieces.get_piece_size()))
 
     def _processor(self) -> sentencepiece.SentencePieceProcessor:
         return sentencepiece.SentencePieceProcessor(model_proto=self.model)
@@ -77,6 +88,10 @@ class PieceTokenizer:
             for i in range(pieces.get_piece_size())
         }
 
+    def words(self, text: str) -> list[str]:
+        """The parts of a text that can be encoded each by itself: its words, or all of it if pieces reach over spaces."""
+        return [text] if self.joins_words else WORD_GAP.split(text)
+
     def encoder(self) -> Callable[[list[str]], list[list[int]]]:
         pieces = self._processor()
         return lambda texts: pieces.encode(texts, num_threads=1)
@@ -100,8 +115,8 @@ def common_ends(ends_a: np.ndarray, ends_b: np.ndarray) -> tuple[np.ndarray, np.
     return tuple(np.array(list(map(place.__getitem__, shared)), np.int64) for place in (place_a, place_b))
 
 
-def linked_pairs(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Codes of the linked id pairs of all groups (the first id in the upper half), and how often each is meant."""
+def links_of_groups(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """All linked id pairs: the group, the pair's code (the first id in the upper half), and how often it is meant."""
     starts_a, starts_b = np.append(0, cuts_a[:-1]), np.append(0, cuts_b[:-1])
     sizes_a, sizes_b = cuts_a - starts_a, cuts_b - starts_b
     many = sizes_a * sizes_b > LISTED
@@ -109,6 +124,7 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.nd
     links = sizes_a[few] * sizes_b[few]
     group = np.repeat(few, links)
     inside = np.arange(len(group)) - np.repeat(np.cumsum(links) - links, links)
+    groups = [group]
     codes = [(a[starts_a[group] + inside // sizes_b[group]] << 32) | b[starts_b[group] + inside % sizes_b[group]]]
     times = [np.ones(len(group), np.int64)]
     for g in np.flatnonzero(many):
@@ -116,7 +132,13 @@ def linked_pairs(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.nd
         of_b, n_b = np.unique(b[starts_b[g] : cuts_b[g]], return_counts=True)
         codes.append(((of_a[:, None] << 32) | of_b).ravel())
         times.append((n_a[:, None] * n_b).ravel())
-    return np.concatenate(codes), np.concatenate(times)
+        groups.append(np.full(len(codes[-1]), g))
+    return np.concatenate(groups), np.concatenate(codes), np.concatenate(times)
+
+
+def linked_pairs(a: np.ndarray, b: np.ndarray, cuts_a: np.ndarray, cuts_b: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Codes of the linked id pairs of all groups, and how often each is meant."""
+    return links_of_groups(a, b, cuts_a, cuts_b)[1:]
 
 
 class GroupWriter:
@@ -138,39 +160,90 @@ class GroupWriter:
         return "".join(map(self.parts.__getitem__, parts.tolist()))[:-1]
 
 
-def _link_blocks(first: ByteLevelTokenizer, second: PieceTokenizer, side_a: _Side, side_b: _Side):
+@dataclass
+class _Words:
+    """What is known of each different word.  One that a tokenizer doesn't spell has no tokens."""
+
+    spelled: np.ndarray
+    # Tokens of either side, groups and links.
+    sizes: np.ndarray
+    groups: list[str]
+    # The pairs of all words, one word after another: places in ``codes``, and how often each is meant.
+    codes: np.ndarray
+    n_pairs: np.ndarray
+    pairs: np.ndarray
+    times: np.ndarray
+
+
+def _link_words(ids_a: list[list[int]], ids_b: list[list[int]], spelled: list[bool], side_a: _Side, side_b: _Side, writer: GroupWriter) -> _Words:
+    """Group and link the tokens of many words, which stand one after another as in a text."""
+    ids_a, ids_b = ([i if whole else [] for i, whole in zip(ids, spelled, strict=True)] for ids in (ids_a, ids_b))
+    sizes = [np.fromiter(map(len, ids), np.int64, len(ids)) for ids in (ids_a, ids_b)]
+    a, b = (np.fromiter(chain.from_iterable(ids), np.int64) for ids in (ids_a, ids_b))
+    cuts = common_ends(np.cumsum(side_a.length[a]), np.cumsum(side_b.length[b]))
+    ends = np.searchsorted(cuts[0], np.cumsum(sizes[0]), side="right")
+    written = writer.write(a, b, *cuts).split(";")
+    groups = [";".join(written[i:j]) for i, j in zip([0, *ends.tolist()], ends.tolist(), strict=False)]
+
+    group, codes, times = links_of_groups(a, b, *cuts)
+    word = np.searchsorted(ends, group, side="right")
+    order = np.argsort(word, kind="stable")
+    codes, pairs = np.unique(codes[order], return_inverse=True)
+    links = np.bincount(word, times, len(ends)).astype(np.int64)
+    return _Words(
+        np.array(spelled, bool), np.stack([*sizes, np.diff(ends, prepend=0), links]), groups,
+        codes, np.bincount(word, minlength=len(ends)), pairs, times[order],
+    )
+
+
+def _pairs_of_texts(words: _Words, owner: np.ndarray, said: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each text's distinct pairs, text after text: the text, the place of the pair, and how often the text means it.
+
+    ``said`` are the words of all texts, and ``owner`` the text of each.
+    """
+    found, often = np.unique(owner * len(words.groups) + said, return_counts=True)
+    text, word = np.divmod(found, len(words.groups))
+    n = words.n_pairs[word]
+    at = np.arange(n.sum()) + np.repeat((np.cumsum(words.n_pairs) - words.n_pairs)[word] - np.cumsum(n) + n, n)
+    width = max(1, len(words.codes))
+    held, place = np.unique(np.repeat(text, n) * width + words.pairs[at], return_inverse=True)
+    return *np.divmod(held, width), np.bincount(place, words.times[at] * np.repeat(often, n), len(held)).astype(np.int64)
+
+
+def link_texts(first: ByteLevelTokenizer, second: PieceTokenizer):
     """One row per block: its texts, its distinct pairs with the number of texts that hold them, and each text's pairs."""
+    side_a, side_b = _Side(first.spellings()), _Side(second.spellings())
 
     def link(batches):
         encode_a, encode_b = first.encoder(), second.encoder()
         writer = GroupWriter(len(side_a.length), len(side_b.length))
         for batch in batches:
             for part in text_blocks(batch):
-                rows, codes, times, owner = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-                data = part["text"].to_pylist()
-                texts = [t.decode("utf-8", "replace") for t in data]
-                for number, (text, plain) in enumerate(zip(data, texts, strict=True)):
-                    (ids_a,), (ids_b,) = encode_a([plain]), encode_b([plain])
-                    whole = first.prefix.encode() + text
-                    if not text or not side_a.spells(ids_a, whole) or not side_b.spells(ids_b, whole):
-                        rows.append((0, 0, 0, 0, "", 0))
-                        continue
-                    a, b = np.array(ids_a, np.int64), np.array(ids_b, np.int64)
-                    cuts = common_ends(np.cumsum(side_a.length[a]), np.cumsum(side_b.length[b]))
-                    found, n = linked_pairs(a, b, *cuts)
-                    found, inverse = np.unique(found, return_inverse=True)
-                    sums = np.bincount(inverse, n).astype(np.int64)
-                    rows.append((len(a), len(b), len(cuts[0]), int(n.sum()), sha256(writer.write(a, b, *cuts).encode()).hexdigest(), len(found)))
-                    codes.append(found)
-                    times.append(sums)
-                    owner.append(np.full(len(found), number))
-                pairs, place, held = np.unique(np.concatenate(codes), return_inverse=True, return_counts=True)
-                fields = dict(zip(_TEXT_FIELDS, (pa.array(c) for c in zip(*rows, strict=True)), strict=True))
+                numbers = defaultdict(count().__next__)
+                said = []
+                for text in part["text"].to_pylist():
+                    plain = text.decode("utf-8", "replace")
+                    readable = text and plain.encode() == text
+                    said.append(list(map(numbers.__getitem__, second.words(plain))) if readable else [])
+                ids_a, ids_b = encode_a(list(numbers)), encode_b(list(numbers))
+                wholes = [(first.prefix + w).encode() for w in numbers]
+                spelled = [side_a.spells(i, w) and side_b.spells(j, w) for i, j, w in zip(ids_a, ids_b, wholes, strict=True)]
+                words = _link_words(ids_a, ids_b, spelled, side_a, side_b, writer)
+                said = [s if words.spelled[s].all() else [] for s in said]
+
+                owner = np.repeat(np.arange(len(said)), list(map(len, said)))
+                flat = np.fromiter(chain.from_iterable(said), np.int64)
+                text, pair, times = _pairs_of_texts(words, owner, flat)
+                held = np.bincount(pair, minlength=len(words.codes))
+                place = (np.cumsum(held > 0) - 1)[pair]
+                sums = [np.bincount(owner, n[flat], len(said)).astype(np.int64) for n in words.sizes]
+                hashes = [sha256(";".join(map(words.groups.__getitem__, s)).encode()).hexdigest() if s else "" for s in said]
+                fields = dict(zip(_TEXT_FIELDS, map(pa.array, (*sums, hashes, np.bincount(text, minlength=len(said)))), strict=True))
                 told = pa.StructArray.from_arrays([part["doc_id"], *fields.values()], ["doc_id", *fields])
                 yield pa.record_batch(
                     [pa.array([uuid.uuid4().int % 2**62]), pa.ListArray.from_arrays(pa.array([0, len(told)], pa.int32()), told),
-                     pa.array([pairs]), pa.array([held.astype(np.int32)]),
-                     pa.array([place.astype(np.int32).tobytes()]), pa.array([np.concatenate(times).astype(np.int64).tobytes()])],
+                     pa.array([words.codes[held > 0]]), pa.array([held[held > 0].astype(np.int32)]),
+                     pa.array([place.astype(np.int32).tobytes()]), pa.array([times.tobytes()])],
                     names=["block", "texts", "pairs", "held", "places", "times"],
                 )
 
@@ -209,11 +282,10 @@ def link_tokens(docs: DataFrame, first: ByteLevelTokenizer, second: PieceTokeniz
     byte, have no tokens.  Rows that repeat a doc_id are documents of their own.
     """
     kind = dict(docs.dtypes)["doc_id"]
-    side_a, side_b = _Side(first.spellings()), _Side(second.spellings())
     fields = {"doc_id": kind, **_TEXT_FIELDS}
     texts = docs.select("doc_id", text_bytes().alias("text"))
     blocks = texts.mapInArrow(
-        _link_blocks(first, second, side_a, side_b),
+        link_texts(first, second),
         f"block long, texts array<struct<{','.join(f'{n}:{t}' for n, t in fields.items())}>>, pairs array<long>, held array<int>, places binary, times binary",
     )
     blocks = materialize(blocks, "linked-blocks")

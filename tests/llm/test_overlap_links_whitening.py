@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 import sentencepiece
 import tokenizers
@@ -16,7 +17,7 @@ from pyspark.sql import functions as F
 
 from peerscreen.llm.bpe import byte_letters
 from peerscreen.llm.benchmark_overlap import benchmark_overlap
-from peerscreen.llm.token_links import ByteLevelTokenizer, PieceTokenizer, common_ends, link_tokens, linked_pairs
+from peerscreen.llm.token_links import ByteLevelTokenizer, PieceTokenizer, common_ends, link_texts, link_tokens, linked_pairs
 from peerscreen.llm.whitening import Spectrum, secular_roots, whiten
 
 WORDS = re.compile(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+")
@@ -140,6 +141,21 @@ def test_token_links(spark, pair):
     assert link_tokens(docs.limit(0), *tools).count() == 0
 
 
+def test_each_different_word_is_encoded_once(pair):
+    encoded = []
+
+    class Counting(PieceTokenizer):
+        def encoder(self):
+            encode = super().encoder()
+            return lambda words: encoded.extend(words) or encode(words)
+
+    texts = pa.array([b"the cat  sat", b"the cat", b"the dog", b""] * 50)
+    batch = pa.record_batch([pa.array(range(200)), texts], names=["doc_id", "text"])
+    (block,) = link_texts(ByteLevelTokenizer(pair[0]), Counting(pair[1]))([batch])
+    assert sorted(encoded) == ["cat", "cat  sat", "dog", "the"]
+    assert len(block["texts"][0]) == 200
+
+
 def test_links_of_a_long_group_are_counted_by_distinct_ids():
     a, b = np.arange(100) % 3, np.arange(90) % 2 + 7
     cuts = common_ends(np.append(np.arange(99) * 2 + 1, 500), np.append(np.arange(89) * 2 + 2, 500))
