@@ -265,10 +265,10 @@ class ScreenRunner:
             )
             own = "".join(f"{c} {t}, " for c, t in self.metrics.select(*self.within).dtypes)
             return self.metrics.sparkSession.createDataFrame([], own + schema)
-        metrics, tasks = self.metrics, math.ceil(self.metrics.count() / ROWS_PER_TASK)
+        rows, tasks = self.metrics.join(self.means(), [*self.within, "industry"], "left"), math.ceil(self.metrics.count() / ROWS_PER_TASK)
         if tasks > 1:
-            metrics = metrics.repartition(tasks, *self.within, *TIE_BREAK)
-        rows = metrics.join(self.means(), [*self.within, "industry"], "left")
+            # After the join, which may deal rows out by industry.
+            rows = rows.repartition(tasks, *self.within, *TIE_BREAK)
         for screen in {SCREENS[spec.name] for spec, _, _ in modes if SCREENS[spec.name].relative}:
             ratio = F.try_divide(F.col(screen.base_metric), F.col(f"avg_{screen.base_metric}"))
             rows = rows.withColumn(screen.metric, F.when(F.abs(ratio) < F.lit(float("inf")), ratio))

@@ -166,6 +166,19 @@ def test_month_end_screens_rank_a_bounded_number_of_rows_per_task(long_market, c
     assert [r.ticker for r in best] == ["T249999", "T249998", "T249997"]
 
 
+def test_month_end_screens_spread_rows_after_a_join_by_industry(spark, long_market, capsys):
+    limit = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(limit)
+    spark.conf.set(limit, "-1")
+    try:
+        backfill.screen_months(long_market, [screens.ScreenSpec(1, "high_market_cap", 3, 1)]).explain()
+    finally:
+        spark.conf.set(limit, before)
+    plan = capsys.readouterr().out
+    # Plans are printed from the last step to the first.
+    assert 0 < plan.index("3), REPARTITION_BY_NUM") < plan.index("Join")
+
+
 def test_selection_changes_do_not_depend_on_how_rows_are_spread(spark, small, monkeypatch):
     together = jobs.selection_changes(spark, small).collect()
     monkeypatch.setattr(screens, "ROWS_PER_TASK", 100)
