@@ -25,8 +25,8 @@ from itertools import islice, pairwise
 import numpy as np
 import pyarrow as pa
 import regex
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from peerscreen.llm.text import text_bytes
 
@@ -215,13 +215,11 @@ def load_tokenizer(path: str) -> Tokenizer:
         return Tokenizer(json.load(file))
 
 
-def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """(doc_id, ids) of every text.  Null texts count as empty and have no ids."""
-    kind = dict(docs.dtypes)["doc_id"]
-    # Workers keep a broadcast value from task to task, each filling its own copy.
-    memory = docs.sparkSession.sparkContext.broadcast({})
+def _encode(tokenizer: Tokenizer, memory: Broadcast):
+    """(doc_id, ids) of batches of texts.  ``memory`` holds an empty dict."""
 
     def encode(batches):
+        # Workers keep a broadcast value from task to task, each filling its own copy.
         tokenizer.known = memory.value
         for batch in batches:
             texts = batch["text"].to_pylist()
@@ -231,12 +229,11 @@ def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                 ids = pa.ListArray.from_arrays(pa.array(ends), pa.array(np.concatenate(found)))
                 yield pa.record_batch([batch["doc_id"][begin : begin + 1000], ids], names=["doc_id", "ids"])
 
-    return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+    return encode
 
 
-def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
-    """``encoded`` (doc_id, ids) with the decoded ``text``; null ids give an empty text."""
-    kind = dict(encoded.dtypes)["doc_id"]
+def _decode(tokenizer: Tokenizer):
+    """(doc_id, ids, text) of batches of ids."""
 
     def decode(batches):
         for batch in batches:
@@ -247,4 +244,29 @@ def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
                     texts.append("".join(state.feed(ids[at : at + 65536].tolist()) for at in range(0, len(ids), 65536)) + state.finish())
                 yield pa.record_batch([part["doc_id"], part["ids"], pa.array(texts, pa.string())], names=["doc_id", "ids", "text"])
 
-    return encoded.select("doc_id", F.col("ids")).mapInArrow(decode, f"doc_id {kind}, ids array<int>, text string")
+    return decode
+
+
+def encode_texts(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """(doc_id, ids) of every text.  Null texts count as empty and have no ids."""
+    kind = dict(docs.dtypes)["doc_id"]
+    encode = _encode(tokenizer, docs.sparkSession.sparkContext.broadcast({}))
+    return docs.select("doc_id", text_bytes().alias("text")).mapInArrow(encode, f"doc_id {kind}, ids array<int>")
+
+
+def decode_ids(encoded: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """``encoded`` (doc_id, ids) with the decoded ``text``; null ids give an empty text."""
+    kind = dict(encoded.dtypes)["doc_id"]
+    return encoded.select("doc_id", "ids").mapInArrow(_decode(tokenizer), f"doc_id {kind}, ids array<int>, text string")
+
+
+def round_trip(docs: DataFrame, tokenizer: Tokenizer) -> DataFrame:
+    """(doc_id, ids, text): every text encoded as by ``encode_texts``, and its ids decoded as by ``decode_ids``.
+
+    Both happen in one Python worker per task.  One after the other they would take two
+    each, which Spark keeps, with their memory, for the stages that follow.
+    """
+    kind = dict(docs.dtypes)["doc_id"]
+    encode, decode = _encode(tokenizer, docs.sparkSession.sparkContext.broadcast({})), _decode(tokenizer)
+    texts = docs.select("doc_id", text_bytes().alias("text"))
+    return texts.mapInArrow(lambda batches: decode(encode(batches)), f"doc_id {kind}, ids array<int>, text string")

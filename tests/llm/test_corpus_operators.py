@@ -143,6 +143,14 @@ def test_encoding_matches_the_tokenizers_library(docs, texts):
     assert {r.doc_id: r.ids for r in rows} == {i: own.encode(t or "").tolist() for i, t in texts.items()}
 
 
+def test_encoding_and_decoding_share_a_python_worker(spark, docs, small):
+    encoded = jobs.encode_documents(spark, docs, small)
+    assert encoded._jdf.queryExecution().executedPlan().toString().count("MapInArrow") == 1
+    own = bpe.load_tokenizer(jobs.tokenizer_path())
+    apart = bpe.decode_ids(bpe.encode_texts(docs, own), own)
+    assert {r.doc_id: (r.ids, r.text) for r in encoded.collect()} == {r.doc_id: (r.ids, r.text) for r in apart.collect()}
+
+
 def test_pseudonyms_keep_format_and_reverse(spark):
     # Invented personal data.
     text = "Card 4111 1111 1111 1111, not 4111 1111 1111 1112; born 1980-02-29, call +1 (415) 555-2671 or a.b7@example.com at 10.0.0.1"
