@@ -6,7 +6,9 @@ import hashlib
 import os
 import random
 import re
+import time
 from collections import Counter, defaultdict
+from pathlib import Path
 
 import numpy as np
 import pytest
@@ -151,6 +153,21 @@ def test_encoding_and_decoding_share_a_python_worker(spark, docs, small):
     assert {r.doc_id: (r.ids, r.text) for r in encoded.collect()} == {r.doc_id: (r.ids, r.text) for r in apart.collect()}
 
 
+def test_scoring_leaves_no_shuffle_files(spark):
+    disk = spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager()
+
+    def shuffled():
+        return {f.name for top in disk.localDirs() for f in Path(top.getPath()).rglob("shuffle_*.data")}
+
+    before = shuffled()
+    score_texts(spark.createDataFrame([(i, f"one two {i % 7} three") for i in range(500)], "doc_id long, text string"))
+    end = time.time() + 20
+    # Spark deletes them in the background.
+    while shuffled() - before and time.time() < end:
+        time.sleep(0.2)
+    assert not shuffled() - before
+
+
 def test_pseudonyms_keep_format_and_reverse(spark):
     # Invented personal data.
     text = "Card 4111 1111 1111 1111, not 4111 1111 1111 1112; born 1980-02-29, call +1 (415) 555-2671 or a.b7@example.com at 10.0.0.1"
